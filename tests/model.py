@@ -183,3 +183,35 @@ def messages_model(rows):
         recs.append(fields)
     survivors = dedup(recs, lambda r: (r["partition"], r["batch_id"]), lambda r: r["offset"])
     return clean(survivors, lambda r: (r["partition"], r["batch_id"]))
+
+
+def parse_cell_number(text):
+    if text is None:
+        return None
+    s = text.strip()
+    if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", s):
+        return float(s)
+    return None
+
+
+def files_model(lines, starts=None):
+    """lines: dicts of raw cells with file_name and row_no. starts: file -> resume row."""
+    starts = starts or {}
+    recs = []
+    for line in lines:
+        start = starts.get(line["file_name"], 0)
+        if line["row_no"] < start:
+            continue
+        r = {"file_name": line["file_name"], "row_no": line["row_no"],
+             "batch_id": (line["row_no"] - start) // 100}
+        for f in FIELDS:
+            cell = line[f]
+            if f == "NAME":
+                r[f] = cell if cell not in (None, "") else None
+            elif f == "LASTUPDATEDATETIME":
+                r[f] = parse_time(cell)
+            else:
+                r[f] = parse_cell_number(cell)
+        recs.append(r)
+    survivors = dedup(recs, lambda r: (r["file_name"], r["batch_id"]), lambda r: r["row_no"])
+    return clean(survivors, lambda r: (r["file_name"], r["batch_id"]))
