@@ -25,6 +25,8 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 MISSING_TOKENS = ("NA", "NaN", "nan")
 # How Spark renders a bare non-numeric JSON number read into a text field.
 _BARE_TOKENS_AS_TEXT = ('"NaN"', '"Infinity"', '"-Infinity"')
+# Endings of the quoted non-finite numbers Spark's JSON reader accepts in a number field.
+_QUOTED_SPECIAL_ENDINGS = ('NaN"', 'Infinity"', 'INF"', 'Inf"')
 
 
 def parse_time(text: Column) -> Column:
@@ -75,6 +77,22 @@ def parse_payload(text: Column) -> Column:
     })
 
 
+def _may_quote_special(text: Column) -> Column:
+    """Cheap substring test: could some field hold a quoted NaN or Infinity?"""
+    out = None
+    for ending in _QUOTED_SPECIAL_ENDINGS:
+        c = text.contains(ending)
+        out = c if out is None else out | c
+    return out
+
+
+def _quoted_special(text: Column, parsed: Column, field: str) -> Column:
+    """True when a number field's non-finite value was sent as a quoted string."""
+    v = parsed.getField(field)
+    non_finite = F.isnan(v) | (F.abs(v) == F.lit(INF))
+    return non_finite & _may_quote_special(text) & text.rlike(_key_then(field, '"'))
+
+
 def decoded_fields(text: Column, parsed: Column) -> dict[str, Column]:
     """The 28 typed fields of a parsed payload, following the wire format's rules.
 
@@ -87,24 +105,18 @@ def decoded_fields(text: Column, parsed: Column) -> dict[str, Column]:
         v = parsed.getField(f)
         if f in schema.TEXT_FIELDS:
             bare = v.isin(*_BARE_TOKENS_AS_TEXT) & text.rlike(_key_then(f, r"[+-]?(NaN|Infinity)"))
-            out[f] = F.when(~bare | bare.isNull(), v)
+            out[f] = F.when(bare, F.lit(None).cast("string")).otherwise(v)
         else:
-            non_finite = F.isnan(v) | (F.abs(v) == F.lit(INF))
-            quoted = text.rlike(_key_then(f, '"'))
-            out[f] = F.when(non_finite & quoted, F.lit(None).cast("double")).otherwise(v)
+            out[f] = F.when(_quoted_special(text, parsed, f), F.lit(None).cast("double")).otherwise(v)
     return out
 
 
 def quoted_special_number(text: Column, parsed: Column) -> Column:
     """True when some number field holds a quoted NaN or Infinity, which Spark would accept."""
-    checks = []
+    out = None
     for f in schema.NUMERIC_FIELDS:
-        v = parsed.getField(f)
-        non_finite = F.isnan(v) | (F.abs(v) == F.lit(INF))
-        checks.append(F.coalesce(non_finite & text.rlike(_key_then(f, '"')), F.lit(False)))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
+        c = F.coalesce(_quoted_special(text, parsed, f), F.lit(False))
+        out = c if out is None else out | c
     return out
 
 
