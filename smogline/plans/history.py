@@ -82,3 +82,115 @@ def approx_distinct_stations_daily(spark: SparkSession, folder: str) -> DataFram
 def approx_index_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of the stored index per station."""
     return H.approx_quantiles(_history(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over a view named cleaned_history.
+# Times are returned as UTC timestamps without zone.
+
+HISTORY_COUNTS_SQL = """
+SELECT count(*) AS rows,
+       count(DISTINCT h) AS distinct_rows,
+       count(DISTINCT (last_updated_datetime, station_name)) AS distinct_keys,
+       count(DISTINCT station_name) AS stations,
+       min(last_updated_datetime) AT TIME ZONE 'UTC' AS first_update,
+       max(last_updated_datetime) AT TIME ZONE 'UTC' AS last_update
+FROM (SELECT *, (last_updated_datetime, station_name, latitude, longitude, pm2, pm10, no2, so2, co,
+                 temperature, humidity, air_pressure, air_index) AS h FROM cleaned_history)
+"""
+
+HISTORY_REPEAT_ROWS_SQL = """
+SELECT last_updated_datetime AT TIME ZONE 'UTC' AS last_updated_datetime, station_name,
+       count(*) AS copies,
+       count(DISTINCT (latitude, longitude, pm2, pm10, no2, so2, co, temperature, humidity,
+                       air_pressure, air_index)) AS versions
+FROM cleaned_history
+GROUP BY last_updated_datetime, station_name
+HAVING count(*) > 1
+"""
+
+PREVIEW_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY last_updated_datetime, station_name, latitude NULLS FIRST,
+           longitude NULLS FIRST, pm2 NULLS FIRST, pm10 NULLS FIRST, no2 NULLS FIRST, so2 NULLS FIRST,
+           co NULLS FIRST, temperature NULLS FIRST, humidity NULLS FIRST, air_pressure NULLS FIRST,
+           air_index NULLS FIRST) AS rank,
+       last_updated_datetime AT TIME ZONE 'UTC' AS last_updated_datetime, station_name, latitude, longitude,
+       pm2, pm10, no2, so2, co, temperature, humidity, air_pressure, air_index
+FROM cleaned_history
+ORDER BY rank
+LIMIT 10
+"""
+
+STATION_HOURLY_MEANS_SQL = """
+SELECT station_name, date_trunc('hour', last_updated_datetime AT TIME ZONE 'UTC') AS hour_start,
+       count(*) AS readings,
+       sum(pm2)::DOUBLE / count(pm2) AS pm2, sum(pm10)::DOUBLE / count(pm10) AS pm10,
+       sum(no2)::DOUBLE / count(no2) AS no2, sum(so2)::DOUBLE / count(so2) AS so2,
+       sum(co)::DOUBLE / count(co) AS co, sum(temperature)::DOUBLE / count(temperature) AS temperature,
+       sum(humidity)::DOUBLE / count(humidity) AS humidity,
+       sum(air_pressure)::DOUBLE / count(air_pressure) AS air_pressure,
+       avg(air_index::DOUBLE) AS air_index
+FROM cleaned_history
+GROUP BY ALL
+"""
+
+STATION_DAILY_INDEX_SQL = """
+SELECT station_name, CAST(last_updated_datetime AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS readings, count(air_index) AS indexed, avg(air_index::DOUBLE) AS mean_index,
+       max(air_index) AS max_index, sum(pm2)::DOUBLE / count(pm2) AS mean_pm2,
+       sum(pm10)::DOUBLE / count(pm10) AS mean_pm10
+FROM cleaned_history
+GROUP BY ALL
+"""
+
+WORST_STATIONS_DAILY_SQL = """
+SELECT day, rank, station_name, mean_index, readings FROM (
+  SELECT day, station_name, mean_index, readings,
+         row_number() OVER (PARTITION BY day ORDER BY mean_index DESC, station_name) AS rank
+  FROM (SELECT station_name, CAST(last_updated_datetime AT TIME ZONE 'UTC' AS DATE) AS day,
+               count(*) AS readings, avg(air_index::DOUBLE) AS mean_index
+        FROM cleaned_history GROUP BY ALL)
+  WHERE mean_index IS NOT NULL)
+WHERE rank <= 5
+"""
+
+DAILY_NETWORK_SUMMARY_SQL = """
+SELECT CAST(last_updated_datetime AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(DISTINCT station_name) AS stations, count(*) AS readings,
+       avg(air_index::DOUBLE) AS mean_index, max(air_index) AS max_index,
+       sum(pm2)::DOUBLE / count(pm2) AS mean_pm2
+FROM cleaned_history
+GROUP BY ALL
+"""
+
+AIR_INDEX_HISTOGRAM_SQL = """
+SELECT CAST(floor(air_index / 10.0) * 10 AS INTEGER) AS bucket, count(*) AS rows,
+       count(DISTINCT station_name) AS stations
+FROM cleaned_history
+GROUP BY ALL
+"""
+
+MONTHLY_STATION_TREND_SQL = """
+SELECT *, mean_index - lag(mean_index) OVER (PARTITION BY station_name ORDER BY month) AS change
+FROM (SELECT station_name, CAST(date_trunc('month', last_updated_datetime AT TIME ZONE 'UTC') AS DATE) AS month,
+             count(*) AS readings, sum(pm2)::DOUBLE / count(pm2) AS mean_pm2,
+             sum(pm10)::DOUBLE / count(pm10) AS mean_pm10, avg(air_index::DOUBLE) AS mean_index
+      FROM cleaned_history GROUP BY ALL)
+"""
+
+STATION_REPORTING_GAPS_SQL = """
+SELECT station_name, gap_start, gap_end,
+       CAST(floor(epoch_us(gap_end) - epoch_us(gap_start)) // 60000000 AS BIGINT) AS gap_minutes
+FROM (SELECT station_name, lag(t) OVER (PARTITION BY station_name ORDER BY t) AS gap_start, t AS gap_end
+      FROM (SELECT DISTINCT station_name, last_updated_datetime AT TIME ZONE 'UTC' AS t FROM cleaned_history))
+WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 3600000000
+"""
+
+AIR_INDEX_AUDIT_SQL = """
+SELECT last_updated_datetime AT TIME ZONE 'UTC' AS last_updated_datetime, station_name, air_index,
+       recomputed, air_index - recomputed AS difference
+FROM (SELECT *, CAST(round((pm2 * 0.05 + pm10 * 0.025 + no2 * 0.015 + so2 * 0.05 + co * 0.05) * 10, 0)
+                     AS INTEGER) AS recomputed
+      FROM cleaned_history
+      WHERE pm2 IS NOT NULL AND pm10 IS NOT NULL AND no2 IS NOT NULL AND so2 IS NOT NULL AND co IS NOT NULL)
+WHERE air_index IS NULL OR air_index <> recomputed
+"""
