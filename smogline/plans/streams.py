@@ -19,11 +19,11 @@ CLEANED_OUTPUT = ["partition", "offset", "last_updated_datetime", "station_name"
                   "pm2", "pm10", "no2", "so2", "co", "temperature", "humidity", "air_pressure", "air_index"]
 
 
-def _consume(spark: SparkSession, folder: str, job: str) -> C.Tables:
+def _consume(spark: SparkSession, folder: str, job: str, aggregates: bool = False) -> C.Tables:
     pin_utc(spark)
     tables = C.Tables(run_dir(spark, job))
     stream = C.message_stream(spark, folder, glob=f"{MESSAGES}.parquet")
-    C.run_consumer(spark, stream, tables)
+    C.run_consumer(spark, stream, tables, aggregates=aggregates)
     return tables
 
 
@@ -35,16 +35,22 @@ def stream_readings_to_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_station_means_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means per station kept up to date by the stream, late records included."""
-    tables = _consume(spark, folder, "hourly_station_means_stream")
+    tables = _consume(spark, folder, "hourly_station_means_stream", aggregates=True)
     return C.hourly_means(C.read_output(spark, tables, "hourly_partials"))
 
 
 def running_station_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station running totals of records received, stored and rejected."""
-    tables = _consume(spark, folder, "running_station_counts_stream")
+    tables = _consume(spark, folder, "running_station_counts_stream", aggregates=True)
     return C.station_totals(C.read_output(spark, tables, "station_partials"))
 
 
+def batch_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch processing seconds and rows per second of the stream consumer."""
+    tables = _consume(spark, folder, "batch_throughput")
+    return C.throughput(spark.read.parquet(tables.path("metrics")))
+
+
 def unprocessed(messages: DataFrame, committed: DataFrame) -> DataFrame:
     """Records at or above each partition's committed offset; every record of other partitions."""
     marks = committed.select("topic", "partition", "next_offset").dropDuplicates(["topic", "partition"])

@@ -84,21 +84,18 @@ def hourly_partials(stored: DataFrame) -> DataFrame:
     return stored.groupBy("station_name", F.date_trunc("hour", "last_updated_datetime").alias("hour_start")).agg(*aggs)
 
 
-def station_partials(decoded: DataFrame, deduped_cands: DataFrame) -> DataFrame:
-    """Per station: records received, kept by dedup, stored and rejected; latest time seen."""
-    received = (decoded.filter(F.col(schema.NAME).isNotNull())
-                .groupBy(F.col(schema.NAME).alias("station_name"))
-                .agg(F.count(F.lit(1)).alias("received"), F.max(schema.TIME).alias("latest_update")))
-    kept = (deduped_cands.filter(F.col("station_name").isNotNull()).groupBy("station_name")
-            .agg(F.count(F.lit(1)).alias("after_dedup"),
+def station_partials(cands: DataFrame) -> DataFrame:
+    """Per station: records received, kept by dedup, stored and rejected; latest time seen.
+
+    Every record of a dedup group shares its station and update time, so the survivors'
+    ``dropped`` counts give the records received without decoding them again.
+    """
+    return (cands.filter(F.col("station_name").isNotNull()).groupBy("station_name")
+            .agg((F.count(F.lit(1)) + F.sum("dropped")).cast("bigint").alias("received"),
+                 F.count(F.lit(1)).alias("after_dedup"),
                  F.count(F.when(F.col("reason").isNull(), 1)).alias("stored"),
-                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected")))
-    zero = F.lit(0).cast("bigint")
-    return (received.join(kept, "station_name", "full")
-            .select("station_name", F.coalesce("received", zero).alias("received"),
-                    F.coalesce("after_dedup", zero).alias("after_dedup"),
-                    F.coalesce("stored", zero).alias("stored"),
-                    F.coalesce("rejected", zero).alias("rejected"), "latest_update"))
+                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+                 F.max("last_updated_datetime").alias("latest_update")))
 
 
 class ReadingConsumer:
@@ -144,7 +141,7 @@ class ReadingConsumer:
             sinks.write_load(raw_ok.select(M.raw_id().alias("id"), *M.IDS, *checks.to_raw_types(raw_ok)),
                              self.tables.path("raw"), load_id)
             cands = checks.cleaned_candidates(clean.clean_batches(deduped, M.SCOPE),
-                                              [*M.IDS, "batch_id"]).persist()
+                                              [*M.IDS, "batch_id", "dropped"]).persist()
             try:
                 stored = M.stored_cleaned(cands)
                 sinks.write_load(stored, self.tables.path("cleaned"), load_id)
@@ -156,12 +153,14 @@ class ReadingConsumer:
                 sinks.write_load(quarantine, self.tables.path("quarantine"), load_id)
                 if self.aggregates:
                     sinks.write_load(hourly_partials(stored), self.tables.path("hourly_partials"), load_id)
-                    sinks.write_load(station_partials(decoded, cands), self.tables.path("station_partials"),
-                                     load_id)
+                    sinks.write_load(station_partials(cands), self.tables.path("station_partials"), load_id)
+                received = (ready.groupBy("partition", F.expr(f"offset div {schema.CHUNK_SIZE}").alias("batch_id"))
+                            .agg(F.count(F.lit(1)).alias("received")))
                 counts = (cands.groupBy(*M.SCOPE)
                           .agg(F.count(F.lit(1)).alias("after_dedup"),
                                F.count(F.when(F.col("reason").isNull(), 1)).alias("cleaned_stored"),
-                               F.count(F.when(F.col("reason").isNotNull(), 1)).alias("cleaned_rejected")))
+                               F.count(F.when(F.col("reason").isNotNull(), 1)).alias("cleaned_rejected"))
+                          .join(received, M.SCOPE))
                 seconds = time.time() - started
                 sinks.write_load(counts.withColumn("seconds", F.lit(seconds)),
                                  self.tables.path("metrics"), load_id)
@@ -222,3 +221,13 @@ def station_totals(partials: DataFrame) -> DataFrame:
             .filter(F.col("after_dedup") > 0))
 
 
+
+
+def throughput(metrics: DataFrame) -> DataFrame:
+    """Per micro-batch: chunks, records received, kept, stored, rejected, seconds, rows per second."""
+    per_epoch = (metrics.groupBy(F.col(sinks.LOAD_COL).cast("bigint").alias("epoch"))
+                 .agg(F.count(F.lit(1)).alias("chunks"), F.sum("received").alias("received"),
+                      F.sum("after_dedup").alias("after_dedup"), F.sum("cleaned_stored").alias("stored"),
+                      F.sum("cleaned_rejected").alias("rejected"), F.max("seconds").alias("seconds")))
+    rate = F.when(F.col("seconds") > 0, F.col("received") / F.col("seconds")).otherwise(F.lit(0.0))
+    return per_epoch.withColumn("rows_per_second", rate)
