@@ -28,26 +28,28 @@ def hourly_pm2(history: DataFrame) -> DataFrame:
 
 
 def next_hour_forecast(history: DataFrame, half_life_hours: float = 6.0) -> DataFrame:
-    """Next-hour mean fine dust per station: a decaying recent level plus a daily profile.
+    """Next-hour mean fine dust per station: a daily profile plus a decaying recent level.
 
-    level: mean of the station's hourly means weighted by 0.5 ** (age / half_life), age in
-    hours before its latest hour. profile: how the station's hourly means at the target
-    hour of day differ from its overall hourly mean (0 without history at that hour).
+    profile(h): how the station's hourly means at hour of day h differ from its overall
+    hourly mean. level: the mean of the station's hourly means with their hour's profile
+    removed, weighted by 0.5 ** (age / half_life) with age in hours before its latest
+    hour. The forecast for the hour after the latest one is level + profile(that hour).
     """
-    hourly = hourly_pm2(history)
+    hourly = hourly_pm2(history).withColumn("hod", F.hour("hour"))
     last = hourly.groupBy(STATION).agg(F.max("hour").alias("last_hour"), F.count(F.lit(1)).alias("hours"),
                                        F.avg("pm2").alias("overall"))
-    target = last.withColumn("forecast_hour", F.col("last_hour") + F.expr("INTERVAL 1 HOUR"))
-    aged = hourly.join(target.select(STATION, "last_hour"), STATION).withColumn(
-        "age", (F.unix_seconds("last_hour") - F.unix_seconds("hour")) / 3600.0)
+    profile = (hourly.groupBy(STATION, "hod").agg(F.avg("pm2").alias("hod_mean"))
+               .join(last.select(STATION, "overall"), STATION)
+               .select(STATION, "hod", (F.col("hod_mean") - F.col("overall")).alias("profile")))
+    aged = (hourly.join(profile, [STATION, "hod"]).join(last.select(STATION, "last_hour"), STATION)
+            .withColumn("age", (F.unix_seconds("last_hour") - F.unix_seconds("hour")) / 3600.0))
     weight = F.pow(F.lit(0.5), F.col("age") / half_life_hours)
-    level = aged.groupBy(STATION).agg((F.sum(weight * F.col("pm2")) / F.sum(weight)).alias("level"))
-    profile = (hourly.withColumn("hod", F.hour("hour")).groupBy(STATION, "hod")
-               .agg(F.avg("pm2").alias("hod_mean")))
-    with_hod = target.withColumn("hod", F.hour("forecast_hour"))
-    joined = (with_hod.join(level, STATION)
-              .join(profile, [STATION, "hod"], "left")
-              .withColumn("profile", F.coalesce(F.col("hod_mean") - F.col("overall"), F.lit(0.0))))
+    level = aged.groupBy(STATION).agg(
+        (F.sum(weight * (F.col("pm2") - F.col("profile"))) / F.sum(weight)).alias("level"))
+    target = (last.withColumn("forecast_hour", F.col("last_hour") + F.expr("INTERVAL 1 HOUR"))
+              .withColumn("hod", F.hour("forecast_hour")))
+    joined = (target.join(level, STATION).join(profile, [STATION, "hod"], "left")
+              .withColumn("profile", F.coalesce("profile", F.lit(0.0))))
     return joined.select(STATION, "last_hour", "forecast_hour", "hours",
                          (F.col("level") + F.col("profile")).alias("pm2_forecast"),
                          "level", "profile")
