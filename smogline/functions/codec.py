@@ -86,20 +86,26 @@ def _may_quote_special(text: Column) -> Column:
     return out
 
 
-def _quoted_special(text: Column, parsed: Column, field: str) -> Column:
-    """True when a number field's non-finite value was sent as a quoted string."""
-    v = parsed.getField(field)
-    non_finite = F.isnan(v) | (F.abs(v) == F.lit(INF))
-    return non_finite & _may_quote_special(text) & text.rlike(_key_then(field, '"'))
+def quoted_special_fields(text: Column, parsed: Column) -> dict[str, Column]:
+    """Per number field: true when its non-finite value was sent as a quoted string."""
+    maybe = _may_quote_special(text)
+    out = {}
+    for f in schema.NUMERIC_FIELDS:
+        v = parsed.getField(f)
+        non_finite = F.isnan(v) | (F.abs(v) == F.lit(INF))
+        out[f] = non_finite & maybe & text.rlike(_key_then(f, '"'))
+    return out
 
 
-def decoded_fields(text: Column, parsed: Column) -> dict[str, Column]:
+def decoded_fields(text: Column, parsed: Column,
+                   quoted: dict[str, Column] | None = None) -> dict[str, Column]:
     """The 28 typed fields of a parsed payload, following the wire format's rules.
 
     Numbers keep NaN and Infinity when sent as bare tokens; a quoted value in a number
     field is null. Text fields take the string's text, and a bare ``NaN`` there is null.
     The update time stays text here; see :func:`parse_time`.
     """
+    quoted = quoted or quoted_special_fields(text, parsed)
     out: dict[str, Column] = {}
     for f in schema.READING_FIELDS:
         v = parsed.getField(f)
@@ -107,24 +113,26 @@ def decoded_fields(text: Column, parsed: Column) -> dict[str, Column]:
             bare = v.isin(*_BARE_TOKENS_AS_TEXT) & text.rlike(_key_then(f, r"[+-]?(NaN|Infinity)"))
             out[f] = F.when(bare, F.lit(None).cast("string")).otherwise(v)
         else:
-            out[f] = F.when(_quoted_special(text, parsed, f), F.lit(None).cast("double")).otherwise(v)
+            out[f] = F.when(quoted[f], F.lit(None).cast("double")).otherwise(v)
     return out
 
 
-def quoted_special_number(text: Column, parsed: Column) -> Column:
+def quoted_special_number(text: Column, parsed: Column,
+                          quoted: dict[str, Column] | None = None) -> Column:
     """True when some number field holds a quoted NaN or Infinity, which Spark would accept."""
+    quoted = quoted or quoted_special_fields(text, parsed)
     out = None
     for f in schema.NUMERIC_FIELDS:
-        c = F.coalesce(_quoted_special(text, parsed, f), F.lit(False))
+        c = F.coalesce(quoted[f], F.lit(False))
         out = c if out is None else out | c
     return out
 
 
-def is_corrupt(text: Column, parsed: Column) -> Column:
+def is_corrupt(text: Column, parsed: Column, quoted: dict[str, Column] | None = None) -> Column:
     """True unless the payload is exactly one JSON object whose fields have the right JSON types."""
     return (text.isNull() | (text == "") | parsed.isNull()
             | parsed.getField(CORRUPT_FIELD).isNotNull()
-            | quoted_special_number(text, parsed))
+            | quoted_special_number(text, parsed, quoted))
 
 
 def encode_reading(fields: dict[str, Column]) -> Column:

@@ -34,11 +34,13 @@ def decode(messages: DataFrame, chunk_size: int = schema.CHUNK_SIZE,
     text = messages.select("partition", "offset", *carry,
                            codec.payload_text(F.col("value")).alias("_text"))
     parsed = text.withColumn("_parsed", codec.parse_payload(F.col("_text")))
-    fields = codec.decoded_fields(F.col("_text"), F.col("_parsed"))
+    text_col, parsed_col = F.col("_text"), F.col("_parsed")
+    quoted = codec.quoted_special_fields(text_col, parsed_col)
+    fields = codec.decoded_fields(text_col, parsed_col, quoted)
     typed = parsed.select(
         "partition", "offset", F.expr(f"offset div {int(chunk_size)}").alias("batch_id"), *carry,
         *[fields[f].alias(f) for f in schema.READING_FIELDS],
-        codec.is_corrupt(F.col("_text"), F.col("_parsed")).alias("corrupt"))
+        codec.is_corrupt(text_col, parsed_col, quoted).alias("corrupt"))
     return typed.withColumn(schema.TIME, codec.parse_time(F.col(schema.TIME)))
 
 

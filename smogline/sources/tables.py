@@ -20,9 +20,27 @@ def table_path(folder: str, table: str) -> str:
     return os.path.join(folder, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one table; Spark prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, table))
+def read_table(spark: SparkSession, folder: str, table: str, spread_rows: bool = True) -> DataFrame:
+    """Read one table; Spark prunes columns and pushes filters into the scan.
+
+    With ``spread_rows`` a scan with fewer splits than the session's parallelism is
+    spread over all cores (see :func:`spread`).
+    """
+    df = spark.read.parquet(table_path(folder, table))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than cores, so parsing uses every core.
+
+    A scan only has fewer splits than cores when its input is small (less than one
+    split size per core), so the extra shuffle is bounded; large inputs already have
+    enough splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
