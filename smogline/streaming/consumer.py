@@ -132,6 +132,14 @@ class ReadingConsumer:
         finally:
             ready.unpersist()
 
+    def _emit(self, partials: DataFrame, name: str, keys: list[str], finish, load_id: str) -> None:
+        """Store this batch's partial sums, then the new totals of the groups it touched."""
+        sinks.write_load(partials, self.tables.path(f"{name}_partials"), load_id)
+        everything = self.spark.read.parquet(self.tables.path(f"{name}_partials"))
+        touched = everything.filter(F.col(sinks.LOAD_COL) == load_id).select(*keys).distinct()
+        updated = finish(everything.drop(sinks.LOAD_COL).join(touched, keys, "left_semi"))
+        sinks.write_load(updated, self.tables.path(f"{name}_updates"), load_id)
+
     def _write(self, ready: DataFrame, load_id: str, started: float) -> None:
         decoded = M.decode(ready, carry=("timestamp",))
         deduped = M.deduplicate(decoded).persist()
@@ -152,8 +160,9 @@ class ReadingConsumer:
                                   F.lit(None).cast("string").alias("field"))))
                 sinks.write_load(quarantine, self.tables.path("quarantine"), load_id)
                 if self.aggregates:
-                    sinks.write_load(hourly_partials(stored), self.tables.path("hourly_partials"), load_id)
-                    sinks.write_load(station_partials(cands), self.tables.path("station_partials"), load_id)
+                    self._emit(hourly_partials(stored), "hourly", ["station_name", "hour_start"],
+                               hourly_means, load_id)
+                    self._emit(station_partials(cands), "station", ["station_name"], station_totals, load_id)
                 received = (ready.groupBy("partition", F.expr(f"offset div {schema.CHUNK_SIZE}").alias("batch_id"))
                             .agg(F.count(F.lit(1)).alias("received")))
                 counts = (cands.groupBy(*M.SCOPE)

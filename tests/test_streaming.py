@@ -74,3 +74,18 @@ def test_running_counts_match_batch(spark):
         stored[r.station_name] = stored.get(r.station_name, 0) + 1
     for name, n in stored.items():
         assert counts[name].stored == n
+
+
+def test_updates_hold_new_totals_of_touched_groups(spark):
+    folder = data_dir("sf0.001")
+    land = stage_files(folder, [300])
+    tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
+    C.run_consumer(spark, C.message_stream(spark, land), tables, aggregates=True)
+    final = {r.station_name: r for r in C.station_totals(C.read_output(spark, tables, "station_partials")).collect()}
+    updates = spark.read.parquet(tables.path("station_updates"))
+    last = {}
+    for r in updates.orderBy(updates["load_id"].cast("int")).collect():
+        last[r.station_name] = r
+    assert set(last) == set(final)
+    for name, r in final.items():
+        assert (last[name].received, last[name].stored) == (r.received, r.stored)
