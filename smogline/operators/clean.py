@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smogline import schema
 from smogline.functions.index import air_index
-from smogline.functions.numeric import is_finite, nonzero_mean, round_half_up
+from smogline.functions.numeric import nonzero_mean, round_half_up
 
 
 def midpoint(max_col: str, min_col: str, scale: int = 2):
@@ -80,6 +80,3 @@ def valid_zero_missing(c) -> tuple:
             F.count(F.when(c == 0, 1)),
             F.count(F.when(c.isNull(), 1)))
 
-
-__all__ = ["midpoint", "with_measures", "with_batch_means", "batch_means", "impute",
-           "with_air_index", "clean_batches", "is_finite", "valid_zero_missing"]
