@@ -90,3 +90,17 @@ def to_raw_types(df: DataFrame) -> list[Column]:
     for c, t in schema.RAW_TABLE:
         out.append(to_decimal(F.col(c), *t).alias(c) if t else F.col(c))
     return out
+
+
+def enforce(df: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
+    """Rows with a ``reason`` are kept for quarantine, or stop the job with ``on_invalid="fail"``.
+
+    Failing raises an error on the executors at the first refused row, naming its
+    reason, like a database refusing an insert.
+    """
+    if on_invalid == "quarantine":
+        return df
+    if on_invalid != "fail":
+        raise ValueError("on_invalid must be 'quarantine' or 'fail'")
+    stop = F.raise_error(F.concat(F.lit("row refused by storage checks: "), F.col("reason")))
+    return df.withColumn("reason", F.when(F.col("reason").isNull(), F.col("reason")).otherwise(stop))

@@ -16,13 +16,16 @@ from pyspark.sql.streaming import DataStreamReader
 TOPIC = "aq-readings"
 
 
-def starting_offsets(committed: list[tuple[str, int, int]], topic: str) -> str:
+def starting_offsets(committed: list[tuple[str, int, int]], topic: str,
+                     partitions: list[int] | None = None) -> str:
     """``startingOffsets`` JSON from committed (topic, partition, next_offset) rows.
 
-    Partitions without a committed offset are not listed and start at the earliest
-    record (``-2``) when the option is combined with ``earliest`` semantics by Spark.
+    ``partitions`` lists the topic's partitions; those without a committed offset start
+    at the earliest record (``-2``), as partitions added after a stop must.
     """
     parts = {str(p): int(o) for t, p, o in committed if t == topic}
+    for p in partitions or []:
+        parts.setdefault(str(p), -2)
     return json.dumps({topic: parts}) if parts else "earliest"
 
 

@@ -101,10 +101,12 @@ def station_partials(cands: DataFrame) -> DataFrame:
 class ReadingConsumer:
     """The ``foreachBatch`` handler writing raw, cleaned, quarantine and metrics tables."""
 
-    def __init__(self, spark: SparkSession, tables: Tables, aggregates: bool = True):
+    def __init__(self, spark: SparkSession, tables: Tables, aggregates: bool = True,
+                 on_invalid: str = "quarantine"):
         self.spark = spark
         self.tables = tables
         self.aggregates = aggregates
+        self.on_invalid = on_invalid
 
     def _pending_before(self, epoch: int) -> DataFrame:
         pending = read_parquet_or_empty(self.spark, self.tables.path("pending"), PENDING_SCHEMA)
@@ -144,12 +146,13 @@ class ReadingConsumer:
         decoded = M.decode(ready, carry=("timestamp",))
         deduped = M.deduplicate(decoded).persist()
         try:
-            raw_checked = checks.with_raw_checks(deduped)
+            raw_checked = checks.enforce(checks.with_raw_checks(deduped), self.on_invalid)
             raw_ok = raw_checked.filter(F.col("reason").isNull())
             sinks.write_load(raw_ok.select(M.raw_id().alias("id"), *M.IDS, *checks.to_raw_types(raw_ok)),
                              self.tables.path("raw"), load_id)
-            cands = checks.cleaned_candidates(clean.clean_batches(deduped, M.SCOPE),
-                                              [*M.IDS, "batch_id", "dropped"]).persist()
+            cands = checks.enforce(checks.cleaned_candidates(clean.clean_batches(deduped, M.SCOPE),
+                                                             [*M.IDS, "batch_id", "dropped"]),
+                                   self.on_invalid).persist()
             try:
                 stored = M.stored_cleaned(cands)
                 sinks.write_load(stored, self.tables.path("cleaned"), load_id)

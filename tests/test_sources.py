@@ -57,3 +57,24 @@ def test_create_tables_with_stored_types(spark, tmp_path):
     assert cols["latitude"] == "decimal(10,7)" and cols["co"] == "decimal(8,2)" and cols["air_index"] == "int"
     raw = dict(spark.table("aq_test.raw_readings").dtypes)
     assert raw["HUMIDITY"] == "decimal(5,2)" and raw["CO2_MAX"] == "decimal(10,2)" and raw["id"] == "bigint"
+
+
+def test_strict_checks_stop_on_refused_rows(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from smogline.operators import checks
+
+    ok = spark.createDataFrame([(1, None)], "id int, reason string")
+    assert checks.enforce(ok, "fail").count() == 1
+    bad = spark.createDataFrame([(1, None), (2, "null_time")], "id int, reason string")
+    assert checks.enforce(bad).count() == 2
+    with pytest.raises((PySparkException, Exception)):
+        checks.enforce(bad, "fail").collect()
+
+
+def test_starting_offsets_fill_new_partitions():
+    from smogline.sources import kafka
+
+    got = json.loads(kafka.starting_offsets([("aq-readings", 0, 2312), ("other", 1, 5)], "aq-readings", [0, 1]))
+    assert got == {"aq-readings": {"0": 2312, "1": -2}}
+    assert kafka.starting_offsets([], "aq-readings") == "earliest"
