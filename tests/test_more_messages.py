@@ -138,3 +138,41 @@ def test_top_stations(spark, data):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r.rank, r.station_name, r.records) for r in L.approx_top_stations(spark, data_dir(scale)).orderBy("rank").collect()]
     assert got == [(i + 1, n, c) for i, (n, c) in enumerate(top)]
+
+
+def test_station_reject_counts(spark, data):
+    scale, recs, survivors = data
+    ts = {(r["partition"], r["offset"]): r["timestamp"] for r in recs}
+    want = {}
+    for s in survivors:
+        t = ts[(s["partition"], s["offset"])]
+        for target, reason in (("raw", model.raw_reason(s)[0]), ("cleaned", s["reason"])):
+            if reason:
+                n, lo, hi = want.get((s["NAME"], target, reason), (0, t, t))
+                want[(s["NAME"], target, reason)] = (n + 1, min(lo, t), max(hi, t))
+    got = {(r.station_name, r.target, r.reason): (r.rejects, r.first_sent, r.last_sent)
+           for r in Q.station_reject_counts(spark, data_dir(scale)).collect()}
+    norm = {k: (n, lo.replace(tzinfo=None), hi.replace(tzinfo=None)) for k, (n, lo, hi) in want.items()}
+    assert got == norm
+
+
+def test_ingest_lag_daily(spark, data):
+    scale, recs, _ = data
+    days = {}
+    for r in recs:
+        if r["LASTUPDATEDATETIME"] is None:
+            continue
+        lag = (r["timestamp"].replace(tzinfo=None) - r["LASTUPDATEDATETIME"]).total_seconds() / 60
+        days.setdefault(r["timestamp"].date(), []).append(lag)
+    got = {r.day: r for r in Q.ingest_lag_daily(spark, data_dir(scale)).collect()}
+    assert set(got) == set(days)
+    for day, lags in days.items():
+        r = got[day]
+        lags.sort()
+        assert r.records == len(lags) and r.late == sum(x > 60 for x in lags) and r.ahead == sum(x < 0 for x in lags)
+        assert abs(r.max_lag_minutes - lags[-1]) < 1e-9
+        n = len(lags)
+        for q, v in ((0.5, r.p50_lag_minutes), (0.95, r.p95_lag_minutes)):
+            k = math.ceil(q * n)
+            allowed = lags[max(0, k - 2):min(n, k + 1)]
+            assert any(abs(v - a) < 1e-9 for a in allowed)
