@@ -53,14 +53,14 @@ class Tables:
         return self.path("_checkpoint")
 
 
-def complete_chunks(records: DataFrame, final: bool) -> tuple[DataFrame, DataFrame]:
-    """Split records into those of complete chunks and those still waiting for more.
+def tag_complete_chunks(records: DataFrame, final: bool) -> DataFrame:
+    """Mark each record ``_done`` when its chunk is complete; others wait for more records.
 
     A chunk is complete when it holds ``CHUNK_SIZE`` records or a later offset of its
     partition is present (offsets have no gaps). With ``final`` everything is complete.
     """
     if final:
-        return records, records.limit(0)
+        return records.withColumn("_done", F.lit(True))
     chunk = F.expr(f"offset div {schema.CHUNK_SIZE}")
     per_chunk = (records.groupBy("partition", chunk.alias("_chunk"))
                  .agg(F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_last")))
@@ -68,10 +68,14 @@ def complete_chunks(records: DataFrame, final: bool) -> tuple[DataFrame, DataFra
         "_later", F.max("_last").over(Window.partitionBy("partition")))
     done = per_chunk.withColumn(
         "_done", (F.col("_n") >= schema.CHUNK_SIZE) | (F.col("_later") >= (F.col("_chunk") + 1) * schema.CHUNK_SIZE))
-    tagged = records.withColumn("_chunk", chunk).join(
-        done.select("partition", "_chunk", "_done"), ["partition", "_chunk"])
-    return (tagged.filter("_done").drop("_chunk", "_done"),
-            tagged.filter(~F.col("_done")).drop("_chunk", "_done"))
+    return (records.withColumn("_chunk", chunk)
+            .join(done.select("partition", "_chunk", "_done"), ["partition", "_chunk"]).drop("_chunk"))
+
+
+def complete_chunks(records: DataFrame, final: bool) -> tuple[DataFrame, DataFrame]:
+    """Records of complete chunks, and records still waiting for the rest of their chunk."""
+    tagged = tag_complete_chunks(records, final)
+    return tagged.filter("_done").drop("_done"), tagged.filter(~F.col("_done")).drop("_done")
 
 
 def hourly_partials(stored: DataFrame) -> DataFrame:
@@ -122,8 +126,8 @@ class ReadingConsumer:
     def process(self, batch: DataFrame, epoch: int, final: bool = False) -> None:
         started = time.time()
         records = batch.select(*MESSAGE_SCHEMA.fieldNames()).unionByName(self._pending_before(epoch))
-        ready, waiting = complete_chunks(records, final)
-        ready = ready.persist()
+        tagged = tag_complete_chunks(records, final).persist()
+        ready, waiting = tagged.filter("_done").drop("_done"), tagged.filter(~F.col("_done")).drop("_done")
         try:
             (waiting.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -132,7 +136,7 @@ class ReadingConsumer:
                 return
             self._write(ready, str(epoch), started)
         finally:
-            ready.unpersist()
+            tagged.unpersist()
 
     def _emit(self, partials: DataFrame, name: str, keys: list[str], finish, load_id: str) -> None:
         """Store this batch's partial sums, then the new totals of the groups it touched."""
