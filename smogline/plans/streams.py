@@ -36,13 +36,13 @@ def stream_readings_to_tables(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_station_means_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means per station kept up to date by the stream, late records included."""
     tables = _consume(spark, folder, "hourly_station_means_stream", aggregates=True)
-    return C.hourly_means(C.read_output(spark, tables, "hourly_partials"))
+    return C.hourly_means(C.merged_partials(spark, tables, "hourly", ["station_name", "hour_start"]))
 
 
 def running_station_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station running totals of records received, stored and rejected."""
     tables = _consume(spark, folder, "running_station_counts_stream", aggregates=True)
-    return C.station_totals(C.read_output(spark, tables, "station_partials"))
+    return C.station_totals(C.merged_partials(spark, tables, "station", ["station_name"]))
 
 
 def batch_throughput(spark: SparkSession, folder: str) -> DataFrame:

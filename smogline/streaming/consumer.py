@@ -28,7 +28,7 @@ from smogline import schema
 from smogline.operators import checks, clean
 from smogline.plans import messages as M
 from smogline.sources import sinks
-from smogline.sources.tables import read_parquet_or_empty
+from smogline.sources.tables import path_exists, read_parquet_or_empty
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -102,15 +102,40 @@ def station_partials(cands: DataFrame) -> DataFrame:
                  F.max("last_updated_datetime").alias("latest_update")))
 
 
+SNAPSHOT_COL = "upto_epoch"
+
+
+def merge_rows(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge partial sums per key: counts and sums add up, latest times take the maximum."""
+    aggs = [F.max(c).alias(c) if c.startswith("latest_") else F.sum(c).alias(c)
+            for c in partials.columns if c not in keys]
+    return partials.groupBy(*keys).agg(*aggs)
+
+
+def merged_partials(spark: SparkSession, tables: Tables, name: str, keys: list[str]) -> DataFrame:
+    """The latest snapshot of partial sums plus every partial written after it."""
+    partials = spark.read.parquet(tables.path(f"{name}_partials"))
+    epoch = F.col(sinks.LOAD_COL).cast("bigint")
+    snap_path = tables.path(f"{name}_snapshots")
+    if not path_exists(spark, snap_path):
+        return partials.drop(sinks.LOAD_COL)
+    snaps = spark.read.parquet(snap_path)
+    last = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
+    newer = partials.filter(epoch > last).drop(sinks.LOAD_COL)
+    base = snaps.filter(F.col(SNAPSHOT_COL) == last).drop(SNAPSHOT_COL)
+    return base.unionByName(newer)
+
+
 class ReadingConsumer:
     """The ``foreachBatch`` handler writing raw, cleaned, quarantine and metrics tables."""
 
     def __init__(self, spark: SparkSession, tables: Tables, aggregates: bool = True,
-                 on_invalid: str = "quarantine"):
+                 on_invalid: str = "quarantine", snapshot_every: int = 50):
         self.spark = spark
         self.tables = tables
         self.aggregates = aggregates
         self.on_invalid = on_invalid
+        self.snapshot_every = snapshot_every
 
     def _pending_before(self, epoch: int) -> DataFrame:
         pending = read_parquet_or_empty(self.spark, self.tables.path("pending"), PENDING_SCHEMA)
@@ -139,12 +164,21 @@ class ReadingConsumer:
             tagged.unpersist()
 
     def _emit(self, partials: DataFrame, name: str, keys: list[str], finish, load_id: str) -> None:
-        """Store this batch's partial sums, then the new totals of the groups it touched."""
+        """Store this batch's partial sums, then the new totals of the groups it touched.
+
+        Every ``snapshot_every`` epochs the partial sums so far are merged into a
+        snapshot, so the work per epoch stays bounded as the stream runs on.
+        """
         sinks.write_load(partials, self.tables.path(f"{name}_partials"), load_id)
-        everything = self.spark.read.parquet(self.tables.path(f"{name}_partials"))
-        touched = everything.filter(F.col(sinks.LOAD_COL) == load_id).select(*keys).distinct()
-        updated = finish(everything.drop(sinks.LOAD_COL).join(touched, keys, "left_semi"))
-        sinks.write_load(updated, self.tables.path(f"{name}_updates"), load_id)
+        touched = partials.select(*keys).distinct()
+        current = merged_partials(self.spark, self.tables, name, keys)
+        sinks.write_load(finish(current.join(touched, keys, "left_semi")),
+                         self.tables.path(f"{name}_updates"), load_id)
+        epoch = int(load_id)
+        if epoch > 0 and epoch % self.snapshot_every == 0:
+            (merge_rows(current, keys).withColumn(SNAPSHOT_COL, F.lit(epoch).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(SNAPSHOT_COL).parquet(self.tables.path(f"{name}_snapshots")))
 
     def _write(self, ready: DataFrame, load_id: str, started: float) -> None:
         decoded = M.decode(ready, carry=("timestamp",))
@@ -196,24 +230,25 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
 
 
 def run_consumer(spark: SparkSession, stream: DataFrame, tables: Tables, aggregates: bool = True,
-                 flush: bool = True) -> None:
+                 flush: bool = True, snapshot_every: int = 50) -> None:
     """Consume everything available now, then clean any chunk still waiting."""
-    consumer = ReadingConsumer(spark, tables, aggregates)
+    consumer = ReadingConsumer(spark, tables, aggregates, snapshot_every=snapshot_every)
     query = (stream.writeStream.foreachBatch(consumer)
              .option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if flush:
-        flush_pending(spark, tables, aggregates)
+        flush_pending(spark, tables, aggregates, snapshot_every)
 
 
-def flush_pending(spark: SparkSession, tables: Tables, aggregates: bool = True) -> None:
+def flush_pending(spark: SparkSession, tables: Tables, aggregates: bool = True,
+                  snapshot_every: int = 50) -> None:
     """Clean the records still waiting for their chunk to fill, as a final epoch."""
     pending = read_parquet_or_empty(spark, tables.path("pending"), PENDING_SCHEMA)
     last = pending.agg(F.max(EPOCH)).first()[0]
     if last is None:
         return
-    consumer = ReadingConsumer(spark, tables, aggregates)
+    consumer = ReadingConsumer(spark, tables, aggregates, snapshot_every=snapshot_every)
     consumer.process(spark.createDataFrame([], MESSAGE_SCHEMA), int(last) + 1, final=True)
 
 

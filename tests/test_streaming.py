@@ -78,10 +78,14 @@ def test_running_counts_match_batch(spark):
 
 def test_updates_hold_new_totals_of_touched_groups(spark):
     folder = data_dir("sf0.001")
-    land = stage_files(folder, [300])
+    land = stage_files(folder, [300, 420])
     tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
-    C.run_consumer(spark, C.message_stream(spark, land), tables, aggregates=True)
-    final = {r.station_name: r for r in C.station_totals(C.read_output(spark, tables, "station_partials")).collect()}
+    C.run_consumer(spark, C.message_stream(spark, land), tables, aggregates=True, snapshot_every=1)
+    final = {r.station_name: r for r in C.station_totals(
+        C.merged_partials(spark, tables, "station", ["station_name"])).collect()}
+    plain = C.station_totals(C.read_output(spark, tables, "station_partials")).collect()
+    assert {r.station_name: tuple(r) for r in plain} == {k: tuple(v) for k, v in final.items()}
+    assert os.path.exists(tables.path("station_snapshots"))
     updates = spark.read.parquet(tables.path("station_updates"))
     last = {}
     for r in updates.orderBy(updates["load_id"].cast("int")).collect():
