@@ -63,7 +63,7 @@ def resume_after_stop(spark: SparkSession, messages: DataFrame, committed: DataF
                       tables: C.Tables) -> None:
     """Process the records not yet handled, write both tables, then commit new offsets."""
     todo = unprocessed(messages, committed)
-    C.ReadingConsumer(spark, tables).process(todo, epoch=0, final=True)
+    C.ReadingConsumer(spark, tables, aggregates=False).process(todo, epoch=0, final=True)
     done = (todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
             .withColumn("committed_at", F.current_timestamp()))
     kept = committed.join(done.select("topic", "partition"), ["topic", "partition"], "left_anti")
