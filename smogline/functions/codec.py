@@ -111,12 +111,19 @@ def decoded_fields(text: Column, parsed: Column,
         v = parsed.getField(f)
         if f in schema.TEXT_FIELDS:
             bare = v.isin(*_BARE_TOKENS_AS_TEXT) & text.rlike(_key_then(f, r"[+-]?(NaN|Infinity)"))
-            out[f] = F.when(bare, F.lit(None).cast("string")).otherwise(v)
+            out[f] = F.when(bare | non_text_value(text, parsed, f), F.lit(None).cast("string")).otherwise(v)
         else:
             out[f] = F.when(quoted[f], F.lit(None).cast("double")).otherwise(v)
     return out
 
 
+def non_text_value(text: Column, parsed: Column, field: str) -> Column:
+    """True when a text field holds a boolean, object or array, which Spark renders as text."""
+    v = parsed.getField(field)
+    looks = v.isin("true", "false") | v.startswith("{") | v.startswith("[")
+    return looks & text.rlike(_key_then(field, r"(true|false|\{|\[)"))
+
+
 def quoted_special_number(text: Column, parsed: Column,
                           quoted: dict[str, Column] | None = None) -> Column:
     """True when some number field holds a quoted NaN or Infinity, which Spark would accept."""
@@ -130,9 +137,11 @@ def quoted_special_number(text: Column, parsed: Column,
 
 def is_corrupt(text: Column, parsed: Column, quoted: dict[str, Column] | None = None) -> Column:
     """True unless the payload is exactly one JSON object whose fields have the right JSON types."""
+    wrong_text = F.coalesce(non_text_value(text, parsed, schema.NAME), F.lit(False)) | F.coalesce(
+        non_text_value(text, parsed, schema.TIME), F.lit(False))
     return (text.isNull() | (text == "") | parsed.isNull()
             | parsed.getField(CORRUPT_FIELD).isNotNull()
-            | quoted_special_number(text, parsed, quoted))
+            | quoted_special_number(text, parsed, quoted) | wrong_text)
 
 
 def encode_reading(fields: dict[str, Column]) -> Column:

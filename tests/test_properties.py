@@ -12,7 +12,10 @@ from tests import model
 STATIONS = ["Depot", "depot", "Depot ", None, "Ring Road"]
 TIMES = ["13-05-2019 09:00", "13-05-2019 09:15", "31-02-2019 10:00", "1-5-2019 9:07", None]
 VALUES = [None, "nan", "inf", 0, -3.5, 1.005, 2.5, 10, 99.995, 1e6, 12.34]
-JUNK = [b"", b"{}", b'[{"NAME": "Depot"}]', b'{"NAME": "Depot", "PM2_MAX": 1', b'{"PM2_MAX": "12.5"}']
+JUNK = [b"", b"{}", b'[{"NAME": "Depot"}]', b'{"NAME": "Depot", "PM2_MAX": 1', b'{"PM2_MAX": "12.5"}',
+        b'{"NAME": true, "LASTUPDATEDATETIME": "13-05-2019 09:00"}',
+        b'{"NAME": "Depot", "LASTUPDATEDATETIME": ["13-05-2019 09:00"], "HUMIDITY": "NaN"}',
+        b'{"NAME": "true", "LASTUPDATEDATETIME": {"t": 1}, "PM2_MAX": NaN}']
 
 
 def literal(v):
@@ -38,6 +41,19 @@ def messages(draw):
     return [(draw(st.integers(0, 1)), o, draw(message())) for o in offsets]
 
 
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(messages())
+def test_decode_agrees_with_model(spark, rows):
+    df = spark.createDataFrame([(p, o, bytearray(v)) for p, o, v in rows],
+                               "partition int, offset bigint, value binary")
+    got = {(r.partition, r.offset): r for r in M.decode(df).collect()}
+    for p, o, v in rows:
+        fields, corrupt, _ = model.decode(v)
+        r = got[(p, o)]
+        assert r.corrupt == corrupt, v
+        assert (r.NAME, r.LASTUPDATEDATETIME) == (fields["NAME"], fields["LASTUPDATEDATETIME"]), v
+
+
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 @given(messages())
 def test_cleaning_agrees_with_model(spark, rows):
