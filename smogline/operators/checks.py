@@ -69,19 +69,25 @@ def raw_overflow_field(df: DataFrame | None = None) -> Column:
     return F.coalesce(*checks)
 
 
-def raw_reason() -> Column:
+def raw_reason(overflow_field: Column | None = None) -> Column:
     """First failing raw-table check of a deduplicated reading, or null."""
     name = F.col(schema.NAME)
+    overflow = raw_overflow_field() if overflow_field is None else overflow_field
     return (F.when(name.isNull(), "null_station")
             .when(name_too_long(name), "long_station")
-            .when(raw_overflow_field().isNotNull(), "overflow"))
+            .when(overflow.isNotNull(), "overflow"))
 
 
 def with_raw_checks(deduped: DataFrame) -> DataFrame:
-    """Attach ``reason`` and the offending ``field`` (for overflows) to each reading."""
-    field = raw_overflow_field()
-    return (deduped.withColumn("reason", raw_reason())
-            .withColumn("field", F.when(F.col("reason") == "overflow", field)))
+    """Attach ``reason`` and the offending ``field`` (for overflows) to each reading.
+
+    The overflow field is computed once as its own column and both outputs refer to it,
+    which keeps the optimised plan's expressions small.
+    """
+    flagged = deduped.withColumn("_overflow", raw_overflow_field())
+    with_reason = flagged.withColumn("reason", raw_reason(F.col("_overflow")))
+    return (with_reason.withColumn("field", F.when(F.col("reason") == "overflow", F.col("_overflow")))
+            .drop("_overflow"))
 
 
 def to_raw_types(df: DataFrame) -> list[Column]:
