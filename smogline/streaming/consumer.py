@@ -37,7 +37,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 EPOCH = "epoch"
-PENDING_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(EPOCH, T.LongType())])
 
 
 @dataclass
@@ -137,13 +136,29 @@ class ReadingConsumer:
         self.on_invalid = on_invalid
         self.snapshot_every = snapshot_every
 
+    def _pending_path(self, epoch: int) -> str:
+        return self.tables.path(f"pending/{EPOCH}={epoch}")
+
     def _pending_before(self, epoch: int) -> DataFrame:
-        pending = read_parquet_or_empty(self.spark, self.tables.path("pending"), PENDING_SCHEMA)
-        earlier = pending.filter(F.col(EPOCH) < epoch)
-        last = earlier.agg(F.max(EPOCH)).first()[0]
+        """The records still waiting after the latest epoch before ``epoch`` (maybe none)."""
+        last = last_pending_epoch(self.spark, self.tables, before=epoch)
         if last is None:
             return self.spark.createDataFrame([], MESSAGE_SCHEMA)
-        return earlier.filter(F.col(EPOCH) == last).drop(EPOCH)
+        return read_parquet_or_empty(self.spark, self._pending_path(last), MESSAGE_SCHEMA)
+
+    def _save_pending(self, waiting: DataFrame, epoch: int) -> None:
+        """Store the waiting records of ``epoch`` in their own folder, then mark the epoch done.
+
+        Each epoch's set has its own folder, read by exact path, so reading one epoch's set
+        never lists a folder another write is replacing. The marker is written even when
+        nothing waits, so a later epoch never mistakes an older, already processed set for
+        the current one.
+        """
+        waiting.write.mode("overwrite").parquet(self._pending_path(epoch))
+        marker = self.spark.createDataFrame([(epoch,)], f"{EPOCH} bigint").withColumn(
+            "saved_at", F.current_timestamp())
+        (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(EPOCH).parquet(self.tables.path("pending_epochs")))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.process(batch, epoch, final=False)
@@ -154,9 +169,7 @@ class ReadingConsumer:
         tagged = tag_complete_chunks(records, final).persist()
         ready, waiting = tagged.filter("_done").drop("_done"), tagged.filter(~F.col("_done")).drop("_done")
         try:
-            (waiting.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(EPOCH).parquet(self.tables.path("pending")))
+            self._save_pending(waiting, epoch)
             if ready.isEmpty():
                 return
             self._write(ready, str(epoch), started)
@@ -241,11 +254,22 @@ def run_consumer(spark: SparkSession, stream: DataFrame, tables: Tables, aggrega
         flush_pending(spark, tables, aggregates, snapshot_every)
 
 
+def last_pending_epoch(spark: SparkSession, tables: Tables, before: int | None = None) -> int | None:
+    """The latest epoch (before ``before``, if given) whose waiting records were saved."""
+    path = tables.path("pending_epochs")
+    if not path_exists(spark, path):
+        return None
+    epochs = spark.read.parquet(path)
+    if before is not None:
+        epochs = epochs.filter(F.col(EPOCH) < before)
+    last = epochs.agg(F.max(EPOCH)).first()[0]
+    return None if last is None else int(last)
+
+
 def flush_pending(spark: SparkSession, tables: Tables, aggregates: bool = True,
                   snapshot_every: int = 50) -> None:
     """Clean the records still waiting for their chunk to fill, as a final epoch."""
-    pending = read_parquet_or_empty(spark, tables.path("pending"), PENDING_SCHEMA)
-    last = pending.agg(F.max(EPOCH)).first()[0]
+    last = last_pending_epoch(spark, tables)
     if last is None:
         return
     consumer = ReadingConsumer(spark, tables, aggregates, snapshot_every=snapshot_every)

@@ -93,3 +93,14 @@ def test_updates_hold_new_totals_of_touched_groups(spark):
     assert set(last) == set(final)
     for name, r in final.items():
         assert (last[name].received, last[name].stored) == (r.received, r.stored)
+
+
+def test_epoch_completing_every_chunk_does_not_replay_pending(spark):
+    # The second file completes every chunk left waiting by the first, so nothing waits
+    # after it; the third epoch must not pick up the first epoch's waiting records again.
+    folder = data_dir("sf0.001")
+    land = stage_files(folder, [37, 200])
+    tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
+    C.run_consumer(spark, C.message_stream(spark, land), tables)
+    got = sorted(tuple(r) for r in C.read_output(spark, tables, "cleaned").select(*S.CLEANED_OUTPUT).collect())
+    assert got == batch_rows(spark, folder)
