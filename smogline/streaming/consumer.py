@@ -118,10 +118,9 @@ def merged_partials(spark: SparkSession, tables: Tables, name: str, keys: list[s
     snap_path = tables.path(f"{name}_snapshots")
     if not path_exists(spark, snap_path):
         return partials.drop(sinks.LOAD_COL)
-    snaps = spark.read.parquet(snap_path)
-    last = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
+    last = spark.read.parquet(snap_path).agg(F.max(SNAPSHOT_COL)).first()[0]
     newer = partials.filter(epoch > last).drop(sinks.LOAD_COL)
-    base = snaps.filter(F.col(SNAPSHOT_COL) == last).drop(SNAPSHOT_COL)
+    base = spark.read.parquet(os.path.join(snap_path, f"{SNAPSHOT_COL}={last}"))
     return base.unionByName(newer)
 
 
@@ -189,9 +188,9 @@ class ReadingConsumer:
                          self.tables.path(f"{name}_updates"), load_id)
         epoch = int(load_id)
         if epoch > 0 and epoch % self.snapshot_every == 0:
-            (merge_rows(current, keys).withColumn(SNAPSHOT_COL, F.lit(epoch).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(SNAPSHOT_COL).parquet(self.tables.path(f"{name}_snapshots")))
+            # Each snapshot has its own folder, so writing it never touches the one just read.
+            merge_rows(current, keys).write.mode("overwrite").parquet(
+                os.path.join(self.tables.path(f"{name}_snapshots"), f"{SNAPSHOT_COL}={epoch}"))
 
     def _write(self, ready: DataFrame, load_id: str, started: float) -> None:
         decoded = M.decode(ready, carry=("timestamp",))
