@@ -35,7 +35,7 @@ def cleaned_columns() -> str:
 
 def create_tables(spark: SparkSession, database: str, location: str, reset: bool = False) -> None:
     """Create the raw, cleaned and load-offset tables as Parquet tables under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}/{database}.db'")
     tables = {
         "raw_readings": raw_columns(),
         "cleaned_readings": cleaned_columns(),
