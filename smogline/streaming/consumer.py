@@ -3,15 +3,17 @@
 Every micro-batch is handled by ``foreachBatch``:
 
 1. Records of chunks that are not complete yet (fewer than 100 records and no later
-   offset seen in their partition) wait in a pending table and join the next
+   offset seen in their partition) wait in a per-epoch pending folder and join the next
    micro-batch, so a chunk is always cleaned whole, wherever the trigger cut the stream.
+   A marker per epoch records that its waiting set was saved, even when it is empty.
 2. The raw table is written before the cleaned table; rows either table refuses go to a
    quarantine table with their reason.
 3. Every write is tagged with the micro-batch's epoch and replaces an earlier attempt at
    the same epoch, so a retry after a failure or a restart stores nothing twice. The
    checkpoint makes the stream resume after the last committed epoch.
 4. Per-chunk counts and the batch's duration go to a metrics table; per (station, hour)
-   and per-station partial sums feed the running aggregates.
+   and per-station partial sums feed the running aggregates, which also write the new
+   totals of the groups each epoch touched and a snapshot every ``snapshot_every`` epochs.
 """
 
 from __future__ import annotations
