@@ -51,6 +51,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def completed_parts(spark: SparkSession, root: str, key: str) -> list[int]:
+    """Numbers N of the sub-folders ``<key>=N`` of ``root`` whose write completed (``_SUCCESS``)."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    root_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(root_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{key}="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet dataset, or an empty frame of the given schema when nothing was written yet."""
     if not path_exists(spark, path):

@@ -5,7 +5,7 @@ Every micro-batch is handled by ``foreachBatch``:
 1. Records of chunks that are not complete yet (fewer than 100 records and no later
    offset seen in their partition) wait in a per-epoch pending folder and join the next
    micro-batch, so a chunk is always cleaned whole, wherever the trigger cut the stream.
-   A marker per epoch records that its waiting set was saved, even when it is empty.
+   Every epoch leaves a completed folder, even when nothing waits.
 2. The raw table is written before the cleaned table; rows either table refuses go to a
    quarantine table with their reason.
 3. Every write is tagged with the micro-batch's epoch and replaces an earlier attempt at
@@ -30,7 +30,7 @@ from smogline import schema
 from smogline.operators import checks, clean
 from smogline.plans import messages as M
 from smogline.sources import sinks
-from smogline.sources.tables import path_exists, read_parquet_or_empty
+from smogline.sources.tables import completed_parts, path_exists, read_parquet_or_empty
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -148,18 +148,14 @@ class ReadingConsumer:
         return read_parquet_or_empty(self.spark, self._pending_path(last), MESSAGE_SCHEMA)
 
     def _save_pending(self, waiting: DataFrame, epoch: int) -> None:
-        """Store the waiting records of ``epoch`` in their own folder, then mark the epoch done.
+        """Store the waiting records of ``epoch`` in their own folder, even when none wait.
 
         Each epoch's set has its own folder, read by exact path, so reading one epoch's set
-        never lists a folder another write is replacing. The marker is written even when
-        nothing waits, so a later epoch never mistakes an older, already processed set for
-        the current one.
+        never lists a folder another write is replacing. An empty set still leaves a
+        completed folder, so a later epoch never mistakes an older, already processed set
+        for the current one.
         """
         waiting.write.mode("overwrite").parquet(self._pending_path(epoch))
-        marker = self.spark.createDataFrame([(epoch,)], f"{EPOCH} bigint").withColumn(
-            "saved_at", F.current_timestamp())
-        (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(EPOCH).parquet(self.tables.path("pending_epochs")))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.process(batch, epoch, final=False)
@@ -257,14 +253,8 @@ def run_consumer(spark: SparkSession, stream: DataFrame, tables: Tables, aggrega
 
 def last_pending_epoch(spark: SparkSession, tables: Tables, before: int | None = None) -> int | None:
     """The latest epoch (before ``before``, if given) whose waiting records were saved."""
-    path = tables.path("pending_epochs")
-    if not path_exists(spark, path):
-        return None
-    epochs = spark.read.parquet(path)
-    if before is not None:
-        epochs = epochs.filter(F.col(EPOCH) < before)
-    last = epochs.agg(F.max(EPOCH)).first()[0]
-    return None if last is None else int(last)
+    epochs = [e for e in completed_parts(spark, tables.path("pending"), EPOCH) if before is None or e < before]
+    return epochs[-1] if epochs else None
 
 
 def flush_pending(spark: SparkSession, tables: Tables, aggregates: bool = True,
