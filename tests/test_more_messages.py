@@ -5,7 +5,6 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from smogline.plans import loads as L
 from smogline.plans import messages as M
 from smogline.plans import quality as Q
 from tests import model
@@ -136,7 +135,7 @@ def test_top_stations(spark, data):
         if r["NAME"] is not None:
             counts[r["NAME"]] = counts.get(r["NAME"], 0) + 1
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-    got = [(r.rank, r.station_name, r.records) for r in L.approx_top_stations(spark, data_dir(scale)).orderBy("rank").collect()]
+    got = [(r.rank, r.station_name, r.records) for r in Q.approx_top_stations(spark, data_dir(scale)).orderBy("rank").collect()]
     assert got == [(i + 1, n, c) for i, (n, c) in enumerate(top)]
 
 
