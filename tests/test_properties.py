@@ -71,3 +71,37 @@ def test_cleaning_agrees_with_model(spark, rows):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == got
+
+
+# Made-up landing cells: padded numbers, decimal commas, missing tokens and near-miss times.
+CELLS = ["12.5", " 7 ", "-0.25", "+3", "1,5", "NA", "NaN", "nan", "", "1e3", ".5", "5.", "Infinity", "\t8.0"]
+TIME_CELLS = ["13-05-2019 09:07", "13-5-2019 09:07", "31-02-2019 10:00", "13-05-2019 09:07:00", "", "NaN"]
+NAME_CELLS = ["Depot", " Depot ", "", "DEPOT"]
+
+
+@st.composite
+def landing_lines(draw):
+    n = draw(st.integers(1, 12))
+    lines = []
+    for i in range(n):
+        row = {"file_name": draw(st.sampled_from(["a.csv", "b.csv"])), "row_no": i,
+               "NAME": draw(st.sampled_from(NAME_CELLS)), "LASTUPDATEDATETIME": draw(st.sampled_from(TIME_CELLS))}
+        for f in model.NUMERIC:
+            row[f] = draw(st.sampled_from(CELLS))
+        lines.append(row)
+    return lines
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(landing_lines())
+def test_cell_typing_agrees_with_model(spark, lines):
+    from smogline.plans import files as Fp
+
+    df = spark.createDataFrame(lines)
+    got = {(r.file_name, r.row_no): r for r in Fp.scan_cells(df).collect()}
+    for line in lines:
+        r = got[(line["file_name"], line["row_no"])]
+        assert r.NAME == (line["NAME"] or None)
+        assert r.LASTUPDATEDATETIME == model.parse_time(line["LASTUPDATEDATETIME"])
+        for f in model.NUMERIC:
+            assert r[f] == model.parse_cell_number(line[f]), (f, line[f])
