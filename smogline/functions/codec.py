@@ -42,8 +42,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), ts)
 
 
+# White space removed around number cells: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_space(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_number_cell(text: Column) -> Column:
