@@ -16,8 +16,10 @@ from smogline.llm.common import stored, table
 #: Given rules: host and path prefix, and what happens to pages under it.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: A mined rule needs this share of the labelled pages, and this share of bad pages among its own.
-MIN_SUPPORT = 0.001
+#: Two good pages are added to its own, so that a rule seen on few pages is not trusted.
+MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.6
+UNSEEN_GOOD = 2
 #: Tokens a mined rule combines, at most.
 MAX_TOKENS = 3
 BAD = "label:bad"
@@ -55,7 +57,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     bad = frequent.filter(F.array_contains("items", BAD)).select(
         F.array_remove("items", BAD).alias("items"), F.col("freq").alias("bad_pages"))
     rules = (bad.join(frequent, "items").filter(F.size("items") > 0)
-             .select(F.col("items").alias("tokens"), (F.col("bad_pages") / F.col("freq")).alias("confidence"))
+             .select(F.col("items").alias("tokens"), (F.col("bad_pages") / (F.col("freq") + UNSEEN_GOOD)).alias("confidence"))
              .filter(F.col("confidence") >= min_confidence))
     # every proper part of a rule, to look up whether it is a rule by itself
     def parts(tokens: Column) -> Column:
