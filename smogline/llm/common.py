@@ -27,6 +27,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows of a few numbers each up to which a table is sent whole to every executor (tens of MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` (stored) marked for broadcasting when it has few ``rows``, so that the texts it is
+    joined to need no shuffle; a larger table is joined by shuffling."""
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+
+
 def text_key(text: Column | str) -> list[Column]:
     """A 128-bit key of a text as two columns, for joining results back to every row that holds it.
 

@@ -11,16 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import stored, table, text_key
+from smogline.llm.common import broadcast_if_small, stored, table, text_key
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Differing fingerprint bits up to which windows are looked at. Texts at the similarity
 #: threshold differ in about 10 of 64 bits, with a standard deviation of 3.
 RADIUS = 20
-#: Benchmark shingles up to which their table is sent to every executor (about 24 bytes each);
-#: larger benchmarks are joined by shuffling.
-BROADCAST_SHINGLES = 1_000_000
 
 
 def shingle_hashes(text: Column | str, n: int) -> Column:
@@ -65,15 +62,14 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, similarity: float
                    .filter("hs is not null").dropDuplicates(["item"])
                    .select("item", F.size("hs").alias("length"), F.posexplode("hs").alias("at", "hash")), "decontamination")
     # where in an item of which length a shingle stands
-    places = items.select("hash", "at", "length").distinct()
-    if places.count() <= BROADCAST_SHINGLES:
-        places = F.broadcast(places)
+    places = broadcast_if_small(items.select("hash", "at", "length").distinct())
     texts = docs.select(*text_key("text"), shingle_hashes("text", shingle_words).alias("hs"))
     hits = (texts.select("_k1", "_k2", F.posexplode("hs").alias("pos", "hash")).join(places, "hash")
             .select("_k1", "_k2", (F.col("pos") - F.col("at")).alias("start"), "length").distinct())
     hits = stored(hits, "decontamination")
 
-    found = hits.groupBy("_k1", "_k2").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
+    found = broadcast_if_small(hits.groupBy("_k1", "_k2").agg(F.collect_set(F.struct("start", "length")).alias("windows")),
+                               hits.count())
     windows = stored(
         docs.select(*text_key("text"), "text").join(found, ["_k1", "_k2"]).dropDuplicates(["_k1", "_k2"])
         .select("_k1", "_k2", "windows", shingle_hashes("text", shingle_words).alias("hs"))
@@ -115,7 +111,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """The rows of ``docs`` that repeat no benchmark item, with all their columns."""
     found = stored(contaminated_texts(docs, benchmark, similarity).select("_k1", "_k2").distinct(), "decontamination")
     k1, k2 = text_key("text")
-    return docs.join(found, (k1 == found._k1) & (k2 == found._k2), "left_anti")
+    return docs.join(broadcast_if_small(found), (k1 == found._k1) & (k2 == found._k2), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import map_rows, stored, table, text_key
+from smogline.llm.common import broadcast_if_small, map_rows, stored, table, text_key
 
 #: A string that could be a credential: 16 or more characters of the usual encodings.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_\-]{16,}={0,2}(?![A-Za-z0-9+/_=\-])")
@@ -150,7 +150,7 @@ def mask_secrets(docs: DataFrame, path_column: str | None = None, labelled: Data
     spans = stored(find_secrets(docs, path_column, labelled).select("_k1", "_k2", "start", "length").distinct()
                    .groupBy("_k1", "_k2").agg(F.collect_list(F.struct("start", "length")).alias("_spans")), "secrets")
     k1, k2 = text_key("text")
-    joined = docs.join(spans, (k1 == spans._k1) & (k2 == spans._k2), "left")
+    joined = docs.join(broadcast_if_small(spans), (k1 == spans._k1) & (k2 == spans._k2), "left")
     masked = F.aggregate("_spans", F.col("text"), lambda text, s: F.overlay(
         text, F.repeat(F.lit("*"), s.length.cast("int")), (s.start + 1).cast("int"), s.length.cast("int")))
     return joined.withColumn("text", F.coalesce(masked, "text")).select(docs.columns)

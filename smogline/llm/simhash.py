@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import map_rows, stored, table
+from smogline.llm.common import broadcast_if_small, map_rows, stored, table
 from smogline.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -148,11 +148,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     one document: where they are equal in text, one stays.
     """
     found = stored(near_duplicates(docs, shingle_words, max_bits), "simhash")
-    ids = (found.filter("doc_id is not null").groupBy("doc_id")
-           .agg(F.count("*").alias("copies"), F.min("component_id").alias("first_id")))
-    gone = ids.filter("first_id < doc_id").select("doc_id")
-    repeated = ids.filter("first_id = doc_id and copies > 1").select("doc_id")
-    single = docs.join(gone.union(repeated), "doc_id", "left_anti")
+    ids = stored(found.filter("doc_id is not null").groupBy("doc_id")
+                 .agg(F.count("*").alias("copies"), F.min("component_id").alias("first_id"))
+                 .filter("first_id < doc_id or copies > 1"), "simhash")
+    repeated = broadcast_if_small(ids.filter("first_id = doc_id").select("doc_id"))
+    single = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti")
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(once).select(docs.columns)
 
