@@ -78,6 +78,7 @@ def parse_payload(text: Column) -> Column:
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": CORRUPT_FIELD,
         "allowNonNumericNumbers": "true",
+        "allowSingleQuotes": "false",
     })
 
 

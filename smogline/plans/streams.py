@@ -15,6 +15,8 @@ from smogline.session import pin_utc, run_dir
 from smogline.sources.tables import MESSAGES, STREAM_OFFSETS, read_table
 from smogline.streaming import consumer as C
 
+#: Files of the message table taken into one micro-batch.
+FILES_PER_TRIGGER = 1000
 CLEANED_OUTPUT = ["partition", "offset", "last_updated_datetime", "station_name", "latitude", "longitude",
                   "pm2", "pm10", "no2", "so2", "co", "temperature", "humidity", "air_pressure", "air_index"]
 
@@ -22,7 +24,8 @@ CLEANED_OUTPUT = ["partition", "offset", "last_updated_datetime", "station_name"
 def _consume(spark: SparkSession, folder: str, job: str, aggregates: bool = False) -> C.Tables:
     pin_utc(spark)
     tables = C.Tables(run_dir(spark, job))
-    stream = C.message_stream(spark, folder, glob=f"{MESSAGES}.parquet")
+    # as a pattern, the table may be one file or a folder of many
+    stream = C.message_stream(spark, f"{folder}/{MESSAGES}.parque[t]", FILES_PER_TRIGGER)
     C.run_consumer(spark, stream, tables, aggregates=aggregates)
     return tables
 

@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "smogline", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "smogline", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, adaptive execution, no web UI."""
-    builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    """A session with the settings the jobs expect: UTC, adaptive execution, no web UI.
+
+    The master and the number of shuffle partitions stay as the cluster sets them unless given.
+    """
+    builder = (SparkSession.builder.appName(app)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -23,6 +25,10 @@ def build_session(master: str = "local[*]", app: str = "smogline", shuffle_parti
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -11,7 +11,6 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 TOPIC = "aq-readings"
 
@@ -31,8 +30,8 @@ def starting_offsets(committed: list[tuple[str, int, int]], topic: str,
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC,
                  offsets: str = "earliest", max_per_trigger: int | None = None,
-                 min_partitions: int | None = None) -> DataStreamReader:
-    """A stream reader on one topic; records keep Kafka's partition and offset."""
+                 min_partitions: int | None = None) -> DataFrame:
+    """The stream of one topic's records; records keep Kafka's partition and offset."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", offsets)
               .option("failOnDataLoss", "true"))
@@ -40,7 +39,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str = TOPIC,
         reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
-    return reader
+    return reader.load()
 
 
 def publish(messages: DataFrame, servers: str, topic: str = TOPIC) -> None:

@@ -1,8 +1,7 @@
 """Writing tables so that a retried or restarted load never stores a row twice.
 
-Each load writes its rows under a ``load_id`` partition with dynamic partition
-overwrite: writing the same load again replaces that partition instead of appending a
-second copy. A small log table records which loads are complete, so a retry after a
+Each load writes its rows to a ``load_id`` folder of its own: writing the same load again
+replaces that folder, also when the retry has no rows, instead of appending a second copy. A small log table records which loads are complete, so a retry after a
 success can be skipped outright.
 """
 
@@ -23,9 +22,7 @@ LOG_SCHEMA = T.StructType([T.StructField("target", T.StringType()),
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
     """Write ``df`` as load ``load_id`` of the table at ``path``, replacing an earlier attempt."""
-    (df.withColumn(LOAD_COL, F.lit(load_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(LOAD_COL).parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{LOAD_COL}={load_id}")
 
 
 def append_rows(df: DataFrame, path: str) -> None:

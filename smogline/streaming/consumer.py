@@ -2,10 +2,11 @@
 
 Every micro-batch is handled by ``foreachBatch``:
 
-1. Records of chunks that are not complete yet (fewer than 100 records and no later
-   offset seen in their partition) wait in a per-epoch pending folder and join the next
-   micro-batch, so a chunk is always cleaned whole, wherever the trigger cut the stream.
-   Every epoch leaves a completed folder, even when nothing waits.
+1. Records of chunks that are not complete yet (fewer than 100 records) wait in a per-epoch
+   pending folder and join the next micro-batch, so a chunk is always cleaned whole,
+   wherever the trigger cut the stream and in whatever order its files arrive. Every epoch
+   leaves a completed folder, even when nothing waits. At the end of a run the waiting
+   chunks are cleaned as far as they go, as a load of their own that the next run replaces.
 2. The raw table is written before the cleaned table; rows either table refuses go to a
    quarantine table with their reason.
 3. Every write is tagged with the micro-batch's epoch and replaces an earlier attempt at
@@ -22,7 +23,7 @@ import os
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,8 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 EPOCH = "epoch"
+#: The load that holds chunks still open at the end of a run; it sorts after every epoch.
+OPEN_EPOCH = (1 << 31) - 1
 
 
 @dataclass
@@ -55,28 +58,18 @@ class Tables:
 
 
 def tag_complete_chunks(records: DataFrame, final: bool) -> DataFrame:
-    """Mark each record ``_done`` when its chunk is complete; others wait for more records.
+    """Mark each record ``_done`` when its chunk holds ``CHUNK_SIZE`` records; others wait for more.
 
-    A chunk is complete when it holds ``CHUNK_SIZE`` records or a later offset of its
-    partition is present (offsets have no gaps). With ``final`` everything is complete.
+    With ``final`` everything is complete. Only the few open chunks are joined back, so the
+    payloads need no shuffle.
     """
     if final:
         return records.withColumn("_done", F.lit(True))
     chunk = F.expr(f"offset div {schema.CHUNK_SIZE}")
-    per_chunk = (records.groupBy("partition", chunk.alias("_chunk"))
-                 .agg(F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_last")))
-    per_chunk = per_chunk.withColumn(
-        "_later", F.max("_last").over(Window.partitionBy("partition")))
-    done = per_chunk.withColumn(
-        "_done", (F.col("_n") >= schema.CHUNK_SIZE) | (F.col("_later") >= (F.col("_chunk") + 1) * schema.CHUNK_SIZE))
-    return (records.withColumn("_chunk", chunk)
-            .join(done.select("partition", "_chunk", "_done"), ["partition", "_chunk"]).drop("_chunk"))
-
-
-def complete_chunks(records: DataFrame, final: bool) -> tuple[DataFrame, DataFrame]:
-    """Records of complete chunks, and records still waiting for the rest of their chunk."""
-    tagged = tag_complete_chunks(records, final)
-    return tagged.filter("_done").drop("_done"), tagged.filter(~F.col("_done")).drop("_done")
+    waiting = (records.groupBy("partition", chunk.alias("_chunk")).agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") < schema.CHUNK_SIZE))
+    return (records.withColumn("_chunk", chunk).join(waiting, ["partition", "_chunk"], "left")
+            .withColumn("_done", F.col("_n").isNull()).drop("_chunk", "_n"))
 
 
 def hourly_partials(stored: DataFrame) -> DataFrame:
@@ -126,6 +119,10 @@ def merged_partials(spark: SparkSession, tables: Tables, name: str, keys: list[s
     return base.unionByName(newer)
 
 
+OUTPUTS = ("raw", "cleaned", "quarantine", "metrics", "hourly_partials", "hourly_updates",
+           "station_partials", "station_updates")
+
+
 class ReadingConsumer:
     """The ``foreachBatch`` handler writing raw, cleaned, quarantine and metrics tables."""
 
@@ -136,16 +133,22 @@ class ReadingConsumer:
         self.aggregates = aggregates
         self.on_invalid = on_invalid
         self.snapshot_every = snapshot_every
+        self.last_epoch: int | None = None
 
     def _pending_path(self, epoch: int) -> str:
         return self.tables.path(f"pending/{EPOCH}={epoch}")
 
     def _pending_before(self, epoch: int) -> DataFrame:
-        """The records still waiting after the latest epoch before ``epoch`` (maybe none)."""
-        last = last_pending_epoch(self.spark, self.tables, before=epoch)
-        if last is None:
-            return self.spark.createDataFrame([], MESSAGE_SCHEMA)
-        return read_parquet_or_empty(self.spark, self._pending_path(last), MESSAGE_SCHEMA)
+        """The records still waiting after the epoch before this one (none before the first)."""
+        return read_parquet_or_empty(self.spark, self._pending_path(epoch - 1), MESSAGE_SCHEMA)
+
+    def _clear_open(self) -> None:
+        """Empty the load of open chunks: their records are waiting and will be stored with this run."""
+        for name in OUTPUTS:
+            path = f"{self.tables.path(name)}/{sinks.LOAD_COL}={OPEN_EPOCH}"
+            if path_exists(self.spark, path):
+                columns = self.spark.read.parquet(path).schema
+                self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
 
     def _save_pending(self, waiting: DataFrame, epoch: int) -> None:
         """Store the waiting records of ``epoch`` in their own folder, even when none wait.
@@ -158,17 +161,23 @@ class ReadingConsumer:
         waiting.write.mode("overwrite").parquet(self._pending_path(epoch))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
+        if self.last_epoch is None:
+            self._clear_open()
         self.process(batch, epoch, final=False)
+        self.last_epoch = epoch
 
     def process(self, batch: DataFrame, epoch: int, final: bool = False) -> None:
         started = time.time()
-        records = batch.select(*MESSAGE_SCHEMA.fieldNames()).unionByName(self._pending_before(epoch))
+        records = batch.select(*MESSAGE_SCHEMA.fieldNames())
+        if not final:
+            records = records.unionByName(self._pending_before(epoch))
         tagged = tag_complete_chunks(records, final).persist()
         ready, waiting = tagged.filter("_done").drop("_done"), tagged.filter(~F.col("_done")).drop("_done")
         try:
-            self._save_pending(waiting, epoch)
-            if ready.isEmpty():
-                return
+            if not final:
+                self._save_pending(waiting, epoch)
+                if ready.isEmpty():
+                    return
             self._write(ready, str(epoch), started)
         finally:
             tagged.unpersist()
@@ -185,7 +194,7 @@ class ReadingConsumer:
         sinks.write_load(finish(current.join(touched, keys, "left_semi")),
                          self.tables.path(f"{name}_updates"), load_id)
         epoch = int(load_id)
-        if epoch > 0 and epoch % self.snapshot_every == 0:
+        if 0 < epoch < OPEN_EPOCH and epoch % self.snapshot_every == 0:
             # Each snapshot has its own folder, so writing it never touches the one just read.
             merge_rows(current, keys).write.mode("overwrite").parquet(
                 os.path.join(self.tables.path(f"{name}_snapshots"), f"{SNAPSHOT_COL}={epoch}"))
@@ -230,41 +239,38 @@ class ReadingConsumer:
             deduped.unpersist()
 
 
-def message_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
-                   glob: str | None = None) -> DataFrame:
-    """Kafka-shaped records arriving as Parquet files in a folder (a landing area)."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path)
+def message_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """Kafka-shaped records arriving as Parquet files under a path (a landing area)."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
 def run_consumer(spark: SparkSession, stream: DataFrame, tables: Tables, aggregates: bool = True,
-                 flush: bool = True, snapshot_every: int = 50) -> None:
-    """Consume everything available now, then clean any chunk still waiting."""
+                 flush: bool = True, snapshot_every: int = 50, every: str | None = None) -> None:
+    """Consume everything available now, then clean the chunks still open as far as they go.
+
+    With ``every`` (such as ``"10 seconds"``) the consumer keeps running at that interval
+    until it is stopped.
+    """
     consumer = ReadingConsumer(spark, tables, aggregates, snapshot_every=snapshot_every)
-    query = (stream.writeStream.foreachBatch(consumer)
-             .option("checkpointLocation", tables.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(consumer).option("checkpointLocation", tables.checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
     if flush:
-        flush_pending(spark, tables, aggregates, snapshot_every)
+        flush_pending(spark, tables, consumer)
 
 
-def last_pending_epoch(spark: SparkSession, tables: Tables, before: int | None = None) -> int | None:
-    """The latest epoch (before ``before``, if given) whose waiting records were saved."""
-    epochs = [e for e in completed_parts(spark, tables.path("pending"), EPOCH) if before is None or e < before]
-    return epochs[-1] if epochs else None
+def last_pending_epoch(spark: SparkSession, tables: Tables) -> int | None:
+    """The latest epoch whose waiting records were saved."""
+    return max(completed_parts(spark, tables.path("pending"), EPOCH), default=None)
 
 
-def flush_pending(spark: SparkSession, tables: Tables, aggregates: bool = True,
-                  snapshot_every: int = 50) -> None:
-    """Clean the records still waiting for their chunk to fill, as a final epoch."""
-    last = last_pending_epoch(spark, tables)
-    if last is None:
-        return
-    consumer = ReadingConsumer(spark, tables, aggregates, snapshot_every=snapshot_every)
-    consumer.process(spark.createDataFrame([], MESSAGE_SCHEMA), int(last) + 1, final=True)
+def flush_pending(spark: SparkSession, tables: Tables, consumer: ReadingConsumer) -> None:
+    """Store the open chunks as they are, under their own load; their records go on waiting."""
+    last = consumer.last_epoch if consumer.last_epoch is not None else last_pending_epoch(spark, tables)
+    waiting = spark.createDataFrame([], MESSAGE_SCHEMA)
+    if last is not None:
+        waiting = spark.read.schema(MESSAGE_SCHEMA).parquet(tables.path(f"pending/{EPOCH}={last}"))
+    consumer.process(waiting, OPEN_EPOCH, final=True)
 
 
 def read_output(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
@@ -290,8 +296,8 @@ def station_totals(partials: DataFrame) -> DataFrame:
 
 
 def throughput(metrics: DataFrame) -> DataFrame:
-    """Per micro-batch: chunks, records received, kept, stored, rejected, seconds, rows per second."""
-    per_epoch = (metrics.groupBy(F.col(sinks.LOAD_COL).cast("bigint").alias("epoch"))
+    """Per micro-batch (null for chunks still open): chunks, records received, kept, stored, rejected, seconds, rows per second."""
+    per_epoch = (metrics.groupBy(F.nullif(F.col(sinks.LOAD_COL).cast("bigint"), F.lit(OPEN_EPOCH)).alias("epoch"))
                  .agg(F.count(F.lit(1)).alias("chunks"), F.sum("received").alias("received"),
                       F.sum("after_dedup").alias("after_dedup"), F.sum("cleaned_stored").alias("stored"),
                       F.sum("cleaned_rejected").alias("rejected"), F.max("seconds").alias("seconds")))

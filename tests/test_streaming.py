@@ -78,7 +78,7 @@ def test_running_counts_match_batch(spark):
 
 def test_updates_hold_new_totals_of_touched_groups(spark):
     folder = data_dir("sf0.001")
-    land = stage_files(folder, [300, 420])
+    land = stage_files(folder, [100, 200])
     tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
     C.run_consumer(spark, C.message_stream(spark, land), tables, aggregates=True, snapshot_every=1)
     final = {r.station_name: r for r in C.station_totals(
@@ -104,3 +104,44 @@ def test_epoch_completing_every_chunk_does_not_replay_pending(spark):
     C.run_consumer(spark, C.message_stream(spark, land), tables)
     got = sorted(tuple(r) for r in C.read_output(spark, tables, "cleaned").select(*S.CLEANED_OUTPUT).collect())
     assert got == batch_rows(spark, folder)
+
+
+def land(folder, name, table):
+    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+
+
+def test_runs_with_open_chunks_store_every_record_once(spark, tmp_path):
+    # files arrive out of offset order, over several runs, one of them without new data
+    source = data_dir("sf0.001")
+    table = pq.read_table(f"{source}/reading_messages.parquet").sort_by([("offset", "ascending")])
+    offsets = table.column("offset").to_pylist()
+    parts = [table.filter([a <= o < b for o in offsets]) for a, b in ((0, 130), (260, 10**12), (130, 260))]
+    folder, tables = tmp_path / "landing", C.Tables(str(tmp_path / "out"))
+    folder.mkdir()
+    for run, part in enumerate([parts[0], None, parts[1], parts[2], None]):
+        if part is not None:
+            land(folder, f"part-{run}", part)
+        C.run_consumer(spark, C.message_stream(spark, str(folder)), tables)
+        stored = C.read_output(spark, tables, "raw").select("partition", "offset")
+        assert stored.count() == stored.distinct().count()
+    got = sorted(tuple(r) for r in C.read_output(spark, tables, "cleaned").select(*S.CLEANED_OUTPUT).collect())
+    assert got == batch_rows(spark, source)
+    totals = C.station_totals(C.merged_partials(spark, tables, "station", ["station_name"]))
+    assert totals.agg({"stored": "sum"}).first()[0] == len(got)
+
+
+def test_message_table_of_many_files(spark, tmp_path):
+    source = data_dir("sf0.001")
+    spark.read.parquet(f"{source}/reading_messages.parquet").repartition(3).write.parquet(
+        str(tmp_path / "reading_messages.parquet"))
+    got = sorted(tuple(r) for r in S.stream_readings_to_tables(spark, str(tmp_path)).collect())
+    assert got == batch_rows(spark, source)
+
+
+def test_resume_with_nothing_left_returns_no_rows(spark, tmp_path):
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/reading_messages.parquet")
+    messages.write.parquet(str(tmp_path / "reading_messages.parquet"))
+    (messages.groupBy("topic", "partition").agg({"offset": "max"}).selectExpr(
+        "topic", "partition", "`max(offset)` + 1 next_offset", "current_timestamp() committed_at")
+     .write.parquet(str(tmp_path / "stream_offsets.parquet")))
+    assert S.resume_stream_after_stop(spark, str(tmp_path)).count() == 0
