@@ -45,13 +45,28 @@ def text_key(text: Column | str) -> list[Column]:
     return [F.xxhash64(text).alias("_k1"), F.xxhash64(F.lit(1), text).alias("_k2")]
 
 
+def limit_batches(spark: SparkSession, rows: int = 512) -> None:
+    """Send texts to Python a few hundred at a time: Spark's default of 10,000 suits short rows."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
+def in_slices(source: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut to a few hundred rows, so that a worker holds few texts as Python objects."""
+    for batch in source:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_rows(df: DataFrame, rows: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Apply ``rows(*values)`` to every row of ``df`` in Arrow batches; it yields output tuples."""
+    limit_batches(df.sparkSession)
     empty = df.sparkSession.createDataFrame([], schema)
     arrow = pa.schema([(f.name, _arrow_type(f.dataType.simpleString())) for f in empty.schema])
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in in_slices(source):
             out = [r for values in zip(*(c.to_pylist() for c in batch.columns)) for r in rows(*values)]
             columns = list(zip(*out)) or [()] * len(arrow)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, arrow.types)], schema=arrow)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import map_rows, table
+from smogline.llm.common import in_slices, limit_batches, map_rows, table
 
 
 class Template(NamedTuple):
@@ -59,12 +59,13 @@ def words_of(data: bytes | None) -> list[bytes]:
 
 def word_weights(docs: DataFrame) -> dict[bytes, float]:
     """Inverse document frequency, over all texts, of every word that a template uses."""
+    limit_batches(docs.sparkSession)
     vocabulary = {w for t in (*PHRASES, *(t.text for t in TEMPLATES)) for w in t.encode().split()}
 
     def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
         n = 0
-        for batch in source:
+        for batch in in_slices(source):
             for data in batch.column(0).to_pylist():
                 seen.update(vocabulary.intersection(words_of(data)))
                 n += 1

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from smogline.llm.common import stored, table
+from smogline.llm.common import in_slices, limit_batches, stored, table
 from smogline.llm.tokens import WORD_VOCABULARY, encoder, vocabulary
 
 CAPACITY = 4096
@@ -35,26 +35,26 @@ def token_pieces(docs: DataFrame, vocabulary_json: str, capacity: int = CAPACITY
     A document's ids end with ``end_id``. A null text counts as empty and is one piece with
     that id alone. ``with_ids`` adds the ids as little-endian unsigned 32-bit numbers.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
     def tokenised(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value).encode_batch
-        for whole in source:
-            for at in range(0, whole.num_rows, 256):
-                batch, out = whole.slice(at, 256), []
-                doc_ids, texts = (c.to_pylist() for c in batch.columns)
-                for doc_id, ids in zip(doc_ids, encode(texts)):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        data = ids[start:start + capacity].tobytes()
-                        out.append((doc_id, piece, start, len(data) // 4, zlib.crc32(data), data))
-                columns = list(zip(*out))
-                arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), *[pa.int64()] * 3])]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if with_ids:
-                    arrays.append(pa.array(columns[5], pa.binary()))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
+        for batch in in_slices(source):
+            out = []
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, ids in zip(doc_ids, encode(texts)):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    data = ids[start:start + capacity].tobytes()
+                    out.append((doc_id, piece, start, len(data) // 4, zlib.crc32(data), data))
+            columns = list(zip(*out))
+            arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), *[pa.int64()] * 3])]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                arrays.append(pa.array(columns[5], pa.binary()))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return docs.select("doc_id", "text").mapInArrow(tokenised, PIECES + ", ids binary" * with_ids)
 

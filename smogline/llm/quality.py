@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import map_rows, table
+from smogline.llm.common import in_slices, limit_batches, map_rows, table
 
 BUCKETS = 1 << 14
 #: Trusted documents used to fit the target multinomial, at most.
@@ -80,13 +80,14 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX
     ``trusted`` names the trusted documents by ``doc_id``; beyond ``max_trusted`` of them, those
     with the smallest hash are used. Only bucket totals reach the driver.
     """
+    limit_batches(docs.sparkSession)
     chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     ids = docs.sparkSession.sparkContext.broadcast(
         np.sort(np.array([r[0] for r in chosen.collect() if r[0] is not None], np.int64)))
 
     def partial(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target, known = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64), ids.value
-        for batch in source:
+        for batch in in_slices(source):
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 counts = np.bincount(ngram_buckets(text or b""), minlength=BUCKETS)
                 raw += counts
@@ -137,7 +138,7 @@ def keep_good(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD)
     at = docs.columns.index("text")
 
     def passing(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
+        for batch in in_slices(source):
             kept = [judge(t.encode() if t else None, ratios.value, threshold)[6]
                     for t in batch.column(at).to_pylist()]
             yield batch.filter(pa.array(kept, pa.bool_()))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import broadcast_if_small, map_rows, stored, table, text_key
+from smogline.llm.common import broadcast_if_small, in_slices, limit_batches, map_rows, stored, table, text_key
 
 #: A string that could be a credential: 16 or more characters of the usual encodings.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_\-]{16,}={0,2}(?![A-Za-z0-9+/_=\-])")
@@ -41,15 +41,22 @@ TREES, DEPTH = 30, 6
 
 def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """The most frequent lower-case words of four to eight letters, counted over all texts."""
+    limit_batches(docs.sparkSession)
     word = re.compile(r"(?<![^\s])[a-z]{4,8}(?![^\s.,;:!?])")
 
     def counted(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            counts: Counter[str] = Counter()
+        counts: Counter[str] = Counter()
+        for batch in in_slices(source):
             for text in batch.column(0).to_pylist():
                 counts.update(word.findall(text or ""))
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                             names=["word", "n"])
+            if len(counts) > 1 << 17:  # hand over part of the sums, so that they fit in memory
+                yield sums(counts)
+                counts.clear()
+        yield sums(counts)
+
+    def sums(counts: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
+                                          names=["word", "n"])
 
     counts = docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return [r[0] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]

@@ -10,8 +10,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Distinct words remembered by each worker, about 200 bytes each.
-REMEMBERED = 1 << 20
+#: Distinct words remembered by each worker, about 250 bytes each.
+REMEMBERED = 1 << 19
 #: Printable ASCII without the apostrophe and "<" (contractions, special tokens) and Latin-1
 #: letters: words that split into letter runs, single digits and runs of other characters.
 _SIMPLE = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
@@ -48,12 +48,12 @@ class Encoder:
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}  # packed ids
         self.ids = np.empty(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)  # where the ids of word k - 1 end, and those of k begin
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before and keep their ids, in arrays that grow by doubling."""
@@ -62,17 +62,17 @@ class Encoder:
         if new:  # each part is one unit for the tokenizer, so one call can encode them all
             ids = self._encode(" ".join(new))
             cuts = (np.flatnonzero(self.last[ids]) + 1).tolist()
-            self.parts.update((p, ids[a:b]) for p, a, b in zip(new, [0, *cuts], cuts, strict=False))
-        encoded = [self._encode(w) if parts is None else [i for p in parts for i in self.parts[p]]
+            self.parts.update((p, ids[a:b].tobytes()) for p, a, b in zip(new, [0, *cuts], cuts, strict=False))
+        encoded = [self._encode(w).tobytes() if parts is None else b"".join([self.parts[p] for p in parts])
                    for w, parts in zip(words, split)]
-        at, flat = len(self.number), np.array([i for e in encoded for i in e], np.uint32)
+        at, flat = len(self.number), np.frombuffer(b"".join(encoded), np.uint32)
         begin, last = self.ends[at], at + len(words) + 1
         while len(self.ends) < last:
             self.ends = np.append(self.ends, np.zeros_like(self.ends))
         while len(self.ids) < begin + len(flat):
             self.ids = np.append(self.ids, np.zeros_like(self.ids))
         self.ids[begin:begin + len(flat)] = flat
-        self.ends[at + 1:last] = begin + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.ends[at + 1:last] = begin + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
         self.number.update(zip(words, range(at, at + len(words))))
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:

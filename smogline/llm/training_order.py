@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import stored, table
+from smogline.llm.common import in_slices, limit_batches, stored, table
 from smogline.llm.tokens import WORD_VOCABULARY, encoder, vocabulary
 from smogline.session import run_dir
 
@@ -60,6 +60,7 @@ def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKE
     ``ids`` are little-endian unsigned 32-bit numbers; ``pieces`` says which tokens of which
     document stand in the sequence. Null and empty texts are an end mark alone.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
     piece = pa.struct([(n, pa.int64()) for n in ("doc_id", "start", "length", "offset")])
     names = ["task", "nth", "ids", "pieces"]
@@ -68,22 +69,21 @@ def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKE
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = encoder(shared.value).encode_batch, TaskContext.get().partitionId()
         rest, pieces, filled, nth = [], [], 0, 0
-        for whole in source:
-            for at in range(0, whole.num_rows, 256):
-                out = []
-                doc_ids, texts = (c.to_pylist() for c in whole.slice(at, 256).columns)
-                for doc_id, ids in zip(doc_ids, encode(texts)):
-                    ids, start = np.append(ids, np.uint32(END_ID)), 0
-                    while start < len(ids):
-                        n = min(length - filled, len(ids) - start)
-                        rest.append(ids[start:start + n])
-                        pieces.append({"doc_id": doc_id, "start": start, "length": n, "offset": filled})
-                        start, filled = start + n, filled + n
-                        if filled == length:
-                            out.append((task, nth, np.concatenate(rest).astype("<u4").tobytes(), pieces))
-                            rest, pieces, filled, nth = [], [], 0, nth + 1
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+        for batch in in_slices(source):
+            out = []
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, ids in zip(doc_ids, encode(texts)):
+                ids, start = np.append(ids, np.uint32(END_ID)), 0
+                while start < len(ids):
+                    n = min(length - filled, len(ids) - start)
+                    rest.append(ids[start:start + n])
+                    pieces.append({"doc_id": doc_id, "start": start, "length": n, "offset": filled})
+                    start, filled = start + n, filled + n
+                    if filled == length:
+                        out.append((task, nth, np.concatenate(rest).astype("<u4").tobytes(), pieces))
+                        rest, pieces, filled, nth = [], [], 0, nth + 1
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
         if filled:
             rest.append(np.full(length - filled, END_ID, np.uint32))
             last = (task, nth, np.concatenate(rest).astype("<u4").tobytes(), pieces)
