@@ -21,8 +21,6 @@ CORRUPT_FIELD = "_corrupt_record"
 TIME_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 # Optional sign, digits, optional point followed by digits.
 PLAIN_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Cell texts that mean "no value" in landing files (besides an empty cell).
-MISSING_TOKENS = ("NA", "NaN", "nan")
 # How Spark renders a bare non-numeric JSON number read into a text field.
 _BARE_TOKENS_AS_TEXT = ('"NaN"', '"Infinity"', '"-Infinity"')
 # Endings of the quoted non-finite numbers Spark's JSON reader accepts in a number field.
@@ -71,15 +69,37 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+
+def is_whole_value(text: Column) -> Column:
+    """True when the text is one JSON value in valid UTF-8 with nothing after it.
+
+    ``from_json`` stops at the end of the first value, so the text is put inside an object
+    whose next field is only reached when the value ends where the text does.
+    """
+    around = F.concat(F.lit('{"value":'), text, F.lit(',"closed":1}'))
+    return F.is_valid_utf8(text) & F.from_json(around, "closed int", _JSON_OPTIONS).getField("closed").isNotNull()
+
+
+def _may_be_object(text: Column) -> Column:
+    """False when something follows the object that the text starts with.
+
+    If the only closing brace is the last character, nothing can; other texts are parsed.
+    """
+    last = F.length(F.rtrim(text, F.lit(" \t\r\n")))
+    return F.when(F.instr(text, "}") == last, F.is_valid_utf8(text)).otherwise(is_whole_value(text))
+
+
+def parse_object(text: Column, kind: T.DataType, options: dict[str, str] | None = None) -> Column:
+    """``from_json``, but null for a text that is more than one JSON object."""
+    return F.when(_may_be_object(text), F.from_json(text, kind, _JSON_OPTIONS | (options or {})))
+
+
 def parse_payload(text: Column) -> Column:
-    """``from_json`` against the 28-field schema plus a corrupt-record field."""
+    """The payload parsed against the 28-field schema plus a corrupt-record field."""
     struct = schema.reading_struct().add(T.StructField(CORRUPT_FIELD, T.StringType(), True))
-    return F.from_json(text, struct, {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT_FIELD,
-        "allowNonNumericNumbers": "true",
-        "allowSingleQuotes": "false",
-    })
+    return parse_object(text, struct, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def _may_quote_special(text: Column) -> Column:

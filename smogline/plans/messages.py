@@ -191,12 +191,13 @@ def cross_batch_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def global_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per station and update minute over the whole stream."""
     pin_utc(spark)
-    d = decode(read_table(spark, folder, MESSAGES), carry=("timestamp", "value"))
+    messages = read_table(spark, folder, MESSAGES).withColumn("digest", F.sha2("value", 256))
+    d = decode(messages, carry=("timestamp", "digest"))
     keyed = d.filter(F.col(schema.NAME).isNotNull() & F.col(schema.TIME).isNotNull())
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (keyed.groupBy(schema.NAME, schema.TIME)
             .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("value").alias("distinct_payloads"))
+                 F.count_distinct("digest").alias("distinct_payloads"))
             .select(schema.NAME, schema.TIME, "_first.partition", "_first.offset",
                     "copies", "distinct_payloads"))
 

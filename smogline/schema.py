@@ -100,14 +100,3 @@ def reading_struct() -> T.StructType:
         T.StructField(f, T.StringType() if f in TEXT_FIELDS else T.DoubleType(), True)
         for f in READING_FIELDS
     ])
-
-
-def cleaned_table_schema() -> T.StructType:
-    """Types of the stored cleaned table."""
-    fields = [T.StructField("last_updated_datetime", T.TimestampType(), False),
-              T.StructField("station_name", T.StringType(), False)]
-    for c in CLEANED_COLUMNS[2:-1]:
-        p, s = CLEANED_DECIMALS[c]
-        fields.append(T.StructField(c, T.DecimalType(p, s), c not in ("latitude", "longitude")))
-    fields.append(T.StructField("air_index", T.IntegerType(), True))
-    return T.StructType(fields)

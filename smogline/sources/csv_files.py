@@ -3,43 +3,46 @@
 Each file has a header, and files may order their columns differently, so cells are
 matched to the header of their own file by name. Spark's CSV reader maps columns by
 position once a schema is given and takes the header of one file for all, so instead
-each file is read whole (landing files are bounded, up to a few thousand lines), split
-into lines, and every line is parsed with ``from_csv`` and keyed by its file's header.
-Cells keep their exact text, padding included; an empty cell stays an empty string.
+each file is read whole (landing files are bounded, up to a few thousand lines) and cut
+into records and cells by patterns, at any width. Quoted cells may hold commas, doubled
+quotes and line breaks. Cells keep their exact text, padding included; an empty cell
+stays an empty string.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline import schema
 
-# Widest header the reader keeps; extra columns beyond it are ignored.
-MAX_COLUMNS = 64
-_CSV_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
-                "ignoreTrailingWhiteSpace": "false"}
+# A run of quoted parts and of characters other than line breaks; blank lines hold none.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
+# A comma and the cell after it.
+_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
-def _cells(line):
-    struct_schema = ", ".join(f"c{i} string" for i in range(MAX_COLUMNS))
-    parsed = F.from_csv(line, struct_schema, _CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"c{i}") for i in range(MAX_COLUMNS)])
+def _cells(record: Column) -> Column:
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), F.lit(1))
+    return F.transform(found, lambda c: F.when(
+        c.startswith('"') & c.endswith('"') & (F.length(c) > 1),
+        F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
 def read_landing_files(spark: SparkSession, path: str, fields: tuple[str, ...] = schema.FILE_FIELDS) -> DataFrame:
-    """Rows of ``file_name``, zero-based ``row_no`` and each field's cell text, by header name."""
+    """Rows of ``file_name``, zero-based ``row_no`` and each field's cell text, by header name.
+
+    A field that the file's header lacks is null; one that a short line lacks is empty.
+    """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    lines = files.select("file_name", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
-    headers = lines.filter(F.col("pos") == 0).select("file_name", _cells(F.col("line")).alias("header"))
-    data = lines.filter((F.col("pos") > 0) & (F.col("line") != ""))
-    keyed = data.join(headers, "file_name").select(
-        "file_name", (F.col("pos") - 1).cast("bigint").alias("row_no"),
-        F.map_from_arrays(
-            F.filter(F.col("header"), lambda h: h.isNotNull()),
-            # An unquoted empty cell parses as null; within the header's width it is an empty cell.
-            F.transform(F.slice(_cells(F.col("line")), 1, F.size(F.filter(F.col("header"), lambda h: h.isNotNull()))),
-                        lambda c: F.coalesce(c, F.lit("")))
-        ).alias("cells"))
-    return keyed.select("file_name", "row_no", *[F.col("cells").getItem(f).alias(f) for f in fields])
+        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0)).alias("records"))
+    lines = (files.select("file_name", _cells(F.get("records", F.lit(0))).alias("header"),
+                          F.posexplode(F.slice("records", F.lit(2), F.greatest(F.size("records"), F.lit(1)))).alias("row_no", "line"))
+             .select("file_name", F.col("row_no").cast("bigint").alias("row_no"), "header", _cells(F.col("line")).alias("cells")))
+
+    def cell(field: str) -> Column:
+        at = F.array_position("header", field).cast("int")
+        return F.when(at > 0, F.coalesce(F.get("cells", at - 1), F.lit(""))).alias(field)
+
+    return lines.select("file_name", "row_no", *[cell(f) for f in fields])

@@ -5,6 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from smogline.operators import reports as R
 from smogline.plans import messages as M
 from smogline.plans import quality as Q
 from tests import model
@@ -175,3 +176,15 @@ def test_ingest_lag_daily(spark, data):
             k = math.ceil(q * n)
             allowed = lags[max(0, k - 2):min(n, k + 1)]
             assert any(abs(v - a) < 1e-9 for a in allowed)
+
+
+def test_payloads_that_are_more_than_one_object_are_corrupt(spark):
+    # Made-up payloads; the first four are good, the others are not exactly one JSON object.
+    good = [b'{"HUMIDITY": 1.5}', b' {"HUMIDITY": 1.5} \n', b'{"HUMIDITY": 1.5, "NAME": "a}b"}', b'{"HUMIDITY": 1.5, "x": {"y": [1]}}']
+    bad = [b"{'HUMIDITY': 1.5}", b'{"HUMIDITY": 1.5} tail', b'{"HUMIDITY": 1.5}{"HUMIDITY": 2}', b'{"HUMIDITY": 1.5},{}',
+           b'{"HUMIDITY": 1.5, "NAME": "\xff"}', b'{"HUMIDITY": 1.5}}']
+    rows = spark.createDataFrame([(0, i, bytearray(v)) for i, v in enumerate(good + bad)], "partition int, offset bigint, value binary")
+    got = M.decode(rows).orderBy("offset").collect()
+    assert [(r.HUMIDITY, r.corrupt) for r in got] == [(1.5, False)] * len(good) + [(None, True)] * len(bad)
+    kinds = {r.kind: r.records for r in R.malformed_kinds(rows).collect()}
+    assert kinds["not_json"] == len(bad) and kinds["not_object"] == 0 and kinds["missing_field"] == len(good)

@@ -31,6 +31,17 @@ def test_csv_columns_matched_by_header_per_file(spark, tmp_path):
     assert typed.HUMIDITY == 12.5 and typed.SOUND is None and typed.LASTUPDATEDATETIME is None
 
 
+def test_wide_landing_files_with_line_breaks_in_quotes(spark, tmp_path):
+    # A made-up file: 40 unknown columns first, a quoted line break and doubled quotes, a short line.
+    fields = [f"EXTRA{i}" for i in range(40)] + list(schema.FILE_FIELDS)
+    row = {f: "7" for f in fields} | {"NAME": '"North\nGate ""B"", 2"', "SOUND": ""}
+    lines = [fields, [row[f] for f in fields], [], ["x"] * 41]
+    (tmp_path / "wide.csv").write_bytes("\r\n".join(",".join(x) for x in lines).encode())
+    first, short = read_landing_files(spark, str(tmp_path)).orderBy("row_no").collect()
+    assert (first.row_no, first.NAME, first.HUMIDITY, first.LIGHT, first.SOUND) == (0, 'North\nGate "B", 2', "7", "7", "")
+    assert short.row_no == 1 and short[fields[40]] == "x" and short[fields[-1]] == ""
+
+
 def test_replayed_messages_decode_to_scanned_cells(spark):
     folder = data_dir("odd")
     files = spark.read.parquet(f"{folder}/reading_files.parquet")
