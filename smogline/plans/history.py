@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.operators import history as H
+from smogline.operators import stations
 from smogline.session import pin_utc
 from smogline.sources.tables import HISTORY, read_table
 
@@ -84,6 +85,16 @@ def approx_index_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return H.approx_quantiles(_history(spark, folder))
 
 
+def station_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day, the share of minutes with a stored reading, for maintenance planning."""
+    return stations.uptime_daily(_history(spark, folder))
+
+
+def sensor_neighbour_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine dust per station and month against stations within 5 km, to find drifting sensors."""
+    return stations.neighbour_bias(_history(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over a view named cleaned_history.
 # Times are returned as UTC timestamps without zone.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline import schema
+from smogline.operators import stations
 from smogline.plans import messages as M
 from smogline.session import pin_utc, run_dir
 from smogline.sources import sinks
@@ -80,10 +81,20 @@ def merge_into(spark: SparkSession, root: str, new_rows: DataFrame, result_path:
     that re-reads the version being replaced.
     """
     version, current = latest_version(spark, root)
-    merge_rows(current, new_rows).write.mode("overwrite").parquet(result_path)
-    merged = spark.read.parquet(result_path)
-    write_version(merged, root, version + 1)
-    return merged
+    return replace_version(merge_rows(current, new_rows), root, version, result_path)
+
+
+def replace_version(rows: DataFrame, root: str, version: int, result_path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(result_path)
+    written = rows.sparkSession.read.parquet(result_path)
+    write_version(written, root, version + 1)
+    return written
+
+
+def repair(spark: SparkSession, root: str, result_path: str) -> DataFrame:
+    """Replace the latest version of the table at ``root`` by one without repeats and stray names."""
+    version, current = latest_version(spark, root)
+    return replace_version(stations.repaired(current), root, version, result_path)
 
 
 def append_cleaned_to_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +117,12 @@ def merge_cleaned_into_history(spark: SparkSession, folder: str) -> DataFrame:
     root = os.path.join(work, "cleaned")
     write_version(read_table(spark, folder, HISTORY), root, 0)
     return merge_into(spark, root, M.cleaned_readings(spark, folder), os.path.join(work, "merge_1"))
+
+
+def repair_stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite a copy of the stored table with one row per time and station, under one name each."""
+    pin_utc(spark)
+    work = run_dir(spark, "repair_stored_history")
+    root = os.path.join(work, "cleaned")
+    write_version(read_table(spark, folder, HISTORY), root, 0)
+    return repair(spark, root, os.path.join(work, "repaired"))
