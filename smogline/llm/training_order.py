@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 SHARD_SEQUENCES = 16_384
 KEY = 20240229
+#: How ids are stored: 16 bits hold vocabularies of up to 65,536 tokens; larger ones need "<u4".
+ID_TYPE = "<u2"
 ROUNDS = 4
 
 
@@ -54,10 +56,10 @@ def permuted(numbers: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKENS, id_type: str = ID_TYPE) -> DataFrame:
     """(task, nth, ids, pieces): the texts of each task end to end, cut into sequences of ``length`` ids.
 
-    ``ids`` are little-endian unsigned 32-bit numbers; ``pieces`` says which tokens of which
+    ``ids`` are numbers of ``id_type``, which must hold the whole vocabulary; ``pieces`` says which tokens of which
     document stand in the sequence. Null and empty texts are an end mark alone.
     """
     limit_batches(docs.sparkSession)
@@ -68,6 +70,8 @@ def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKE
 
     def cut(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = encoder(shared.value).encode_batch, TaskContext.get().partitionId()
+        if len(encoder(shared.value).last) - 1 > np.iinfo(id_type).max:
+            raise ValueError(f"the vocabulary has ids beyond {id_type}")
         rest, pieces, filled, nth = [], [], 0, 0
         for batch in in_slices(source):
             out = []
@@ -80,13 +84,13 @@ def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKE
                     pieces.append({"doc_id": doc_id, "start": start, "length": n, "offset": filled})
                     start, filled = start + n, filled + n
                     if filled == length:
-                        out.append((task, nth, np.concatenate(rest).astype("<u4").tobytes(), pieces))
+                        out.append((task, nth, np.concatenate(rest).astype(id_type).tobytes(), pieces))
                         rest, pieces, filled, nth = [], [], 0, nth + 1
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
         if filled:
             rest.append(np.full(length - filled, END_ID, np.uint32))
-            last = (task, nth, np.concatenate(rest).astype("<u4").tobytes(), pieces)
+            last = (task, nth, np.concatenate(rest).astype(id_type).tobytes(), pieces)
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(last, types)], names=names)
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -94,7 +98,8 @@ def sequences(docs: DataFrame, vocabulary_json: str, length: int = SEQUENCE_TOKE
              "pieces array<struct<doc_id:bigint,start:bigint,length:bigint,offset:bigint>>")
 
 
-def write_in_order(sequences_: DataFrame, path: str, shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
+def write_in_order(sequences_: DataFrame, path: str, shard_sequences: int = SHARD_SEQUENCES, key: int = KEY,
+                   id_type: str = ID_TYPE) -> DataFrame:
     """Write ``sequences_`` (stored; as from :func:`sequences`) to shards under ``path``; returns (slot, shard, row, pieces).
 
     Shard k is the k-th file by name and holds slots k * shard_sequences onwards. Each
@@ -120,19 +125,19 @@ def write_in_order(sequences_: DataFrame, path: str, shard_sequences: int = SHAR
     if shards:
         (with_slots("ids", "binary").repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
          .select(F.col("ids").cast("string").alias("value"))
-         .write.option("lineSep", "\0" * 4).text(path))
+         .write.option("lineSep", "\0" * np.dtype(id_type).itemsize).text(path))
     return with_slots("pieces", sequences_.schema["pieces"].dataType.simpleString()).select(
         "slot", "shard", (F.col("slot") % shard_sequences).alias("row"), "pieces")
 
 
 def read_from(spark: SparkSession, path: str, slot: int, length: int = SEQUENCE_TOKENS,
-              shard_sequences: int = SHARD_SEQUENCES) -> Iterator[np.ndarray]:
+              shard_sequences: int = SHARD_SEQUENCES, id_type: str = ID_TYPE) -> Iterator[np.ndarray]:
     """The sequences from ``slot`` to the end of its shard, as arrays of ids."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hadoop)
     names = sorted(str(f.getPath()) for f in files if f.getPath().getName().startswith("part-"))
     data = spark.read.format("binaryFile").load(names[slot // shard_sequences]).first().content
-    yield from np.frombuffer(data, "<u4").reshape(-1, length + 1)[slot % shard_sequences:, :-1]
+    yield from np.frombuffer(data, id_type).reshape(-1, length + 1)[slot % shard_sequences:, :-1]
 
 
 def documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
