@@ -5,17 +5,20 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Distinct words remembered by each worker, about 250 bytes each.
-REMEMBERED = 1 << 19
+#: Distinct units remembered by each worker, about 200 bytes each.
+REMEMBERED = 1 << 20
 #: Printable ASCII without the apostrophe and "<" (contractions, special tokens) and Latin-1
-#: letters: words that split into letter runs, single digits and runs of other characters.
-_SIMPLE = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]+")
-_PART = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: letters. Words of these alone split into letter runs, single digits and runs of other characters.
+_PLAIN = "!-&(-;=-~À-ÖØ-öø-ÿ"
+_UNIT = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ ]+")
+#: The rest of a word from its first other character on.
+_OTHER = re.compile(f"[^{_PLAIN} ][^ ]*")
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -33,11 +36,31 @@ def encoder(vocabulary_json: str) -> Encoder:
     return Encoder(vocabulary_json)
 
 
+class Numbers(dict):
+    """Numbers keys from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+def units(text: str) -> list[str]:
+    """The parts of a text that are tokenised independently: lower-case parts of plain words, other words whole."""
+    text = text.replace("\n", " ")
+    found, at = [], 0
+    for m in _OTHER.finditer(text):
+        begin = max(at, text.rfind(" ", at, m.start()) + 1)
+        found += _UNIT.findall(text[at:begin].lower())
+        found.append(text[begin:m.end()])
+        at = m.end()
+    return found + _UNIT.findall(text[at:].lower())
+
+
 class Encoder:
     """Token ids of texts for vocabularies that drop white space and mark word ends (``</w>``).
 
-    Such vocabularies never merge across white space, so a text's ids are those of its words
-    in order, and the ids of each distinct word are remembered.
+    Such vocabularies never merge across white space, so a text's ids are those of its units
+    in order, and the ids of each distinct unit are remembered.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -47,47 +70,38 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.parts: dict[str, bytes] = {}  # packed ids
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)  # where the ids of word k - 1 end, and those of k begin
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words not met before and keep their ids, in arrays that grow by doubling."""
-        split = [_PART.findall(w.lower()) if _SIMPLE.fullmatch(w) else None for w in words]
-        new = list({p for parts in split if parts for p in parts}.difference(self.parts))
-        if new:  # each part is one unit for the tokenizer, so one call can encode them all
-            ids = self._encode(" ".join(new))
-            cuts = (np.flatnonzero(self.last[ids]) + 1).tolist()
-            self.parts.update((p, ids[a:b].tobytes()) for p, a, b in zip(new, [0, *cuts], cuts, strict=False))
-        encoded = [self._encode(w).tobytes() if parts is None else b"".join([self.parts[p] for p in parts])
-                   for w, parts in zip(words, split)]
-        at, flat = len(self.number), np.frombuffer(b"".join(encoded), np.uint32)
-        begin, last = self.ends[at], at + len(words) + 1
-        while len(self.ends) < last:
-            self.ends = np.append(self.ends, np.zeros_like(self.ends))
-        while len(self.ids) < begin + len(flat):
-            self.ids = np.append(self.ids, np.zeros_like(self.ids))
-        self.ids[begin:begin + len(flat)] = flat
-        self.ends[at + 1:last] = begin + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4)
-        self.number.update(zip(words, range(at, at + len(words))))
+        self.numbers = Numbers()
+        self.ids = np.empty(0, np.uint32)
+        self.starts, self.lengths = np.empty((2, 0), np.int64)  # of each unit's ids
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of ``new``, the units numbered last."""
+        whole = np.array([bool(_OTHER.search(u)) for u in new])
+        # one call encodes all parts of plain words, as each ends with its only word end
+        parts = np.array(self._encode([" ".join(u for u, w in zip(new, whole) if not w)])[0], np.uint32)
+        others = self._encode([u for u, w in zip(new, whole) if w])
+        lengths = np.concatenate([np.diff(np.flatnonzero(self.last[parts]), prepend=-1), [len(o) for o in others]]).astype(np.int64)
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        place = np.argsort(np.argsort(whole, kind="stable"))
+        self.starts = np.append(self.starts, starts[place])
+        self.lengths = np.append(self.lengths, lengths[place])
+        self.ids = np.concatenate([self.ids, parts, *(np.array(o, np.uint32) for o in others)])
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
-        if len(self.number) > REMEMBERED:
+        if len(self.numbers) > REMEMBERED:
             self._forget()
-        words = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
-        new = set().union(*words).difference(self.number)
-        if new:
-            self._learn(list(new))
-        return [self._gather(np.fromiter(map(self.number.__getitem__, w), np.int64, len(w))) for w in words]
+        known, number = len(self.numbers), self.numbers.__getitem__
+        numbers = [np.fromiter(map(number, units(t or "")), np.int64) for t in texts]
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
+        return [self._gather(n) for n in numbers]
 
     def _gather(self, numbers: np.ndarray) -> np.ndarray:
-        starts = self.ends[numbers]
-        lengths = self.ends[numbers + 1] - starts
+        starts, lengths = self.starts[numbers], self.lengths[numbers]
         ends = np.cumsum(lengths)
         if not len(ends) or not ends[-1]:
             return np.empty(0, np.uint32)
