@@ -16,14 +16,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder, with the given Parquet ``options``, and read it back.
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation, and later
     steps share one result.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -145,6 +145,6 @@ def documents_in_training_order(spark: SparkSession, folder: str) -> DataFrame:
 
     Pieces lie ``offset`` ids into the record ``row`` of their ``shard``.
     """
-    made = stored(sequences(table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY)), "training-order")
+    made = stored(sequences(table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY)), "training-order", compression="zstd")
     placed = write_in_order(made, run_dir(spark, "training-shards"))
     return placed.select("slot", "shard", "row", F.inline("pieces"))
