@@ -2,7 +2,7 @@
 
 All three reduce readings to per-station (or per-station-hour) aggregates first, which
 combine on the map side, and join those small aggregates back; no step gathers one
-station's rows into a single task. Clustering uses Spark MLlib's distributed k-means.
+station's rows into a single task. Aggregates that several steps need are stored once. Clustering uses Spark MLlib's distributed k-means.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.operators.history import STATION, TS, decimal_mean
+from smogline.sources.sinks import stored
 
 POLLUTANTS = ("pm2", "pm10", "no2", "so2", "co")
 # Scale that makes the median absolute deviation estimate a normal standard deviation.
@@ -35,7 +36,7 @@ def next_hour_forecast(history: DataFrame, half_life_hours: float = 6.0) -> Data
     removed, weighted by 0.5 ** (age / half_life) with age in hours before its latest
     hour. The forecast for the hour after the latest one is level + profile(that hour).
     """
-    hourly = hourly_pm2(history).withColumn("hod", F.hour("hour"))
+    hourly = stored(hourly_pm2(history).withColumn("hod", F.hour("hour")), "pm2-forecast")
     last = hourly.groupBy(STATION).agg(F.max("hour").alias("last_hour"), F.count(F.lit(1)).alias("hours"),
                                        F.avg("pm2").alias("overall"))
     profile = (hourly.groupBy(STATION, "hod").agg(F.avg("pm2").alias("hod_mean"))
@@ -64,12 +65,12 @@ def anomaly_scores(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     (infinite score).
     """
     rows = history.select(TS, STATION, "air_index", *[F.col(m).cast("double").alias(m) for m in POLLUTANTS])
-    medians = rows.groupBy(STATION).agg(
-        *[F.percentile_approx(m, 0.5, accuracy).alias(f"{m}_med") for m in POLLUTANTS])
+    medians = stored(rows.groupBy(STATION).agg(
+        *[F.percentile_approx(m, 0.5, accuracy).alias(f"{m}_med") for m in POLLUTANTS]), "anomaly-scores")
     dev = rows.join(medians, STATION).select(
         "*", *[F.abs(F.col(m) - F.col(f"{m}_med")).alias(f"{m}_dev") for m in POLLUTANTS])
-    mads = dev.groupBy(STATION).agg(
-        *[F.percentile_approx(f"{m}_dev", 0.5, accuracy).alias(f"{m}_mad") for m in POLLUTANTS])
+    mads = stored(dev.groupBy(STATION).agg(
+        *[F.percentile_approx(f"{m}_dev", 0.5, accuracy).alias(f"{m}_mad") for m in POLLUTANTS]), "anomaly-scores")
     scored = dev.join(mads, STATION)
     z = []
     for m in POLLUTANTS:
@@ -96,7 +97,7 @@ def station_features(history: DataFrame) -> DataFrame:
 
 def pollution_clusters(history: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means over standardised position and mean pollutant levels of each station."""
-    features = station_features(history)
+    features = stored(station_features(history), "station-clusters")
     cols = ["latitude", "longitude", *[f"mean_{m}" for m in POLLUTANTS]]
     assembled = VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="skip").transform(features)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(

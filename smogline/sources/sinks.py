@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogline.session import run_dir
 from smogline.sources.tables import read_parquet_or_empty
 
 LOAD_COL = "load_id"
@@ -20,6 +21,17 @@ LOG_SCHEMA = T.StructType([T.StructField("target", T.StringType()),
                            T.StructField("written_at", T.TimestampType())])
 
 
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder, with the given Parquet ``options``, and read it back.
+
+    This cuts the lineage: a lost executor costs a reread, not a recomputation, and later
+    steps share one result, whose size Spark knows when it plans a join.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.options(**options).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
     """Write ``df`` as load ``load_id`` of the table at ``path``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{path}/{LOAD_COL}={load_id}")

@@ -70,16 +70,35 @@ def test_create_tables_with_stored_types(spark, tmp_path):
     assert raw["HUMIDITY"] == "decimal(5,2)" and raw["CO2_MAX"] == "decimal(10,2)" and raw["id"] == "bigint"
 
 
+def test_loads_fill_the_tables_and_a_reset_empties_them(spark, tmp_path):
+    target = catalog.create_tables(spark, "aq_loads", str(tmp_path), reset=True)
+    files = spark.read.parquet(f"{data_dir('odd')}/reading_files.parquet")
+    paths = Fp.load_files(files, target, "first")
+    for _ in range(2):
+        catalog.show_load(spark, "aq_loads", "first")
+    for name, path in (("raw_readings", paths["raw"]), ("cleaned_readings", paths["cleaned"])):
+        stored = spark.table(f"aq_loads.{name}")
+        assert 0 < stored.count() == spark.read.parquet(path).count()
+        assert stored.exceptAll(spark.read.parquet(path).select(stored.columns)).isEmpty()
+    none = spark.createDataFrame([], spark.table("aq_loads.load_offsets").schema)
+    Fp.write_offsets(files, none, f"{target}/load_offsets")
+    spark.catalog.refreshTable("aq_loads.load_offsets")
+    assert spark.table("aq_loads.load_offsets").count() == files.select("file_name").distinct().count()
+    assert catalog.create_tables(spark, "aq_loads", str(tmp_path)).removeprefix("file:") == target
+    assert spark.table("aq_loads.raw_readings").count() > 0
+    assert catalog.create_tables(spark, "aq_loads", str(tmp_path), reset=True) != target
+    assert spark.table("aq_loads.raw_readings").count() == 0
+
+
 def test_strict_checks_stop_on_refused_rows(spark):
     import pytest
-    from pyspark.errors import PySparkException
     from smogline.operators import checks
 
     ok = spark.createDataFrame([(1, None)], "id int, reason string")
     assert checks.enforce(ok, "fail").count() == 1
     bad = spark.createDataFrame([(1, None), (2, "null_time")], "id int, reason string")
     assert checks.enforce(bad).count() == 2
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(Exception, match="row refused by storage checks: null_time"):
         checks.enforce(bad, "fail").collect()
 
 
