@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: stored intermediate tables and per-batch text maps."""
+"""Helpers shared by the corpus operators: checked broadcasts, text keys and per-batch text maps."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.session import run_dir
+from smogline.sources.sinks import stored
 from smogline.sources.tables import table_path
 
 
@@ -16,17 +16,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder, with the given Parquet ``options``, and read it back.
-
-    This cuts the lineage: a lost executor costs a reread, not a recomputation, and later
-    steps share one result.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: Rows of a few numbers each up to which a table is sent whole to every executor (tens of MB).
 BROADCAST_ROWS = 1_000_000
 
