@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from smogline.llm.common import broadcast_if_small, in_slices, limit_batches, map_rows, stored, table, text_key
 
-#: A string that could be a credential: 16 or more characters of the usual encodings.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_\-]{16,}={0,2}(?![A-Za-z0-9+/_=\-])")
+#: A string that could be a credential: 16 or more characters of the usual encodings. It may follow an equals sign.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}(?![A-Za-z0-9+/_=\-])")
 CREDENTIAL_WORD = re.compile(r"(?i)(?:api|auth|access|private)?[_\-]?(?:key|token|secret|passw(?:or)?d|pwd|credentials?)\b")
 ASSIGNMENT = re.compile(r"""[:=]\s*["']?$""")
 PLACEHOLDER = re.compile(r"(?i)example|dummy|sample|placeholder|changeme|your[_\-]|xxxx|(.)\1{7}")

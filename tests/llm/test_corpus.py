@@ -198,6 +198,18 @@ def test_secrets_are_masked(spark, docs, empty):
     assert secrets.mask_secrets(empty).count() == 0
 
 
+def test_secrets_after_an_equals_sign(spark):
+    # made-up credentials
+    values = [hashlib.sha1(bytes([i])).hexdigest() for i in range(6)]
+    forms = ["API_KEY={}", "https://api.example.org/v1/items?token={}&page=2", "export AWS_SECRET_ACCESS_KEY={}\nexport REGION=x",
+             "password={};", "secret={}==", "access_token='{}'"]
+    rows = [(i, f"{prose(20 + i, 20)} {form.format(v)} {prose(30 + i, 20)}") for i, (form, v) in enumerate(zip(forms, values))]
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for (i, text), v in zip(rows, values):
+        hidden = v + "==" if v + "==" in text else v
+        assert masked[i] == text.replace(hidden, "*" * len(hidden))
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([
         (1, "http://a.example.net/en/1"), (2, "http://A.b.NET/x?u=http://q"), (3, "https://www.example.com/de/5"), (4, None),
