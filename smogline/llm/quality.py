@@ -2,12 +2,16 @@
 
 Every document is scored by the mean log-likelihood ratio of its hashed byte n-grams
 between two multinomials, one fitted on trusted documents and one on the whole corpus.
-A fixed threshold decides, next to plain rules on length and repetition.
+A mean hides a few bad words in a long text, so hashed words and word pairs that trusted
+documents avoid are also summed over short windows, and the worst window counts. Fixed
+thresholds decide, next to plain rules on length and repetition.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm.common import in_slices, limit_batches, map_rows, table
+from smogline.llm.licenses import words_of
 
 BUCKETS = 1 << 14
 #: Trusted documents used to fit the target multinomial, at most.
@@ -22,6 +27,15 @@ MAX_TRUSTED = 200_000
 #: Mean log ratio below which a text is rejected. Ordinary prose scatters around zero, so the
 #: threshold leaves room for unusual but sound documents.
 THRESHOLD = -0.2
+#: Buckets of words and word pairs, and the words in a window.
+WORD_BUCKETS = 1 << 18
+WINDOW_WORDS = 32
+#: Documents added to both sides of a word's ratio, so that rare words say nothing, and the log ratio
+#: from which a word counts as avoided.
+UNSEEN_DOCS, AVOIDED = 10, -0.7
+#: Sum of a window's log ratios below which a text is rejected: one word that trusted documents
+#: clearly avoid, or two that they seem to.
+WINDOW_THRESHOLD = -1.2
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
@@ -39,6 +53,33 @@ def ngram_buckets(data: bytes) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
+def word_buckets(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of all words, and of all pairs of neighbours; case and ASCII punctuation don't count."""
+    hashes = np.fromiter(map(zlib.crc32, words_of(data)), np.uint32)
+    pairs = (hashes[:-1] * np.uint32(2654435761) ^ hashes[1:]) * np.uint32(2246822519)
+    shift = np.uint32(32 - WORD_BUCKETS.bit_length() + 1)
+    return hashes >> shift, pairs >> shift
+
+
+class Ratios(NamedTuple):
+    """log P(bucket | trusted) - log P(bucket | corpus) of byte n-grams, and of words that trusted documents avoid."""
+
+    ngrams: np.ndarray
+    words: np.ndarray
+
+
+def worst_window(data: bytes, ratios: np.ndarray) -> float:
+    """The lowest sum of word and pair ratios in any WINDOW_WORDS neighbouring words; 0 if none is avoided."""
+    words, pairs = word_buckets(data)
+    if not len(words):
+        return 0.0
+    at = ratios[words]
+    at[1:] += ratios[pairs]
+    sums = np.cumsum(at)
+    sums[WINDOW_WORDS:] = sums[WINDOW_WORDS:] - sums[:-WINDOW_WORDS]
+    return float(sums.min())
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside an eight-word window that occurs at least twice in the text."""
     m = len(words) - WINDOW + 1
@@ -74,8 +115,8 @@ def text_counts(data: bytes) -> tuple[int, int, int, int, int]:
     return len(words), sum(map(len, words)) - continuation, symbols, lines, repeated_words(words)
 
 
-def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
-    """log P(bucket | trusted) - log P(bucket | corpus), smoothed, from all texts of ``docs``.
+def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> Ratios:
+    """Smoothed log ratios from all texts of ``docs``: n-grams by occurrences, words by documents.
 
     ``trusted`` names the trusted documents by ``doc_id``; beyond ``max_trusted`` of them, those
     with the smallest hash are used. Only bucket totals reach the driver.
@@ -85,15 +126,20 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX
     ids = docs.sparkSession.sparkContext.broadcast(
         np.sort(np.array([r[0] for r in chosen.collect() if r[0] is not None], np.int64)))
 
+    size = BUCKETS + WORD_BUCKETS + 1  # n-grams, words and pairs, and the number of documents
+
     def partial(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target, known = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64), ids.value
+        raw, target, known = np.zeros(size, np.int64), np.zeros(size, np.int64), ids.value
         for batch in in_slices(source):
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 counts = np.bincount(ngram_buckets(text or b""), minlength=BUCKETS)
-                raw += counts
+                words = np.unique(np.concatenate([*word_buckets(text or b""), [WORD_BUCKETS]]).astype(np.int64)) + BUCKETS
+                raw[:BUCKETS] += counts
+                raw[words] += 1
                 at = np.searchsorted(known, doc_id) if doc_id is not None else len(known)
                 if at < len(known) and known[at] == doc_id:
-                    target += counts
+                    target[:BUCKETS] += counts
+                    target[words] += 1
         full = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(raw[full]), pa.array(target[full])],
                                          names=["bucket", "raw", "target"])
@@ -101,22 +147,28 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX
     sums = (docs.select("doc_id", F.col("text").cast("binary"))
             .mapInArrow(partial, "bucket bigint, raw bigint, target bigint")
             .groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect())
-    counts = np.ones((2, BUCKETS))
+    counts = np.zeros((2, size))
     for bucket, raw, target in sums:
-        counts[:, bucket] += target, raw
-    if counts[0].sum() == BUCKETS:  # nothing trusted: no document stands out
-        return np.zeros(BUCKETS)
-    share = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(share[0] / share[1])
-
-
-def judge(data: bytes | None, ratios: np.ndarray, threshold: float) -> tuple:
+        counts[:, bucket] = target, raw
+    if not counts[0].any():  # nothing trusted: no document stands out
+        return Ratios(np.zeros(BUCKETS), np.zeros(WORD_BUCKETS))
+    ngrams = counts[:, :BUCKETS] + 1
+    share = ngrams / ngrams.sum(axis=1, keepdims=True)
+    seen, everywhere = counts[:, BUCKETS:-1]
+    expected = everywhere * (counts[0, -1] / counts[1, -1])
+    words = np.log((seen + UNSEEN_DOCS) / (expected + UNSEEN_DOCS))
+    return Ratios(np.log(share[0] / share[1]), np.where(words < AVOIDED, words, 0.0))
+
+
+def judge(data: bytes | None, ratios: Ratios, threshold: float) -> tuple:
     data = data or b""
     n_words, chars, symbols, lines, repeats = text_counts(data)
     failed = n_words < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * n_words
     buckets = ngram_buckets(data)
-    score = float(ratios[buckets].mean()) if len(buckets) else 0.0
-    return n_words, chars, symbols, lines, repeats, failed, not failed and score >= threshold, score
+    score = float(ratios.ngrams[buckets].mean()) if len(buckets) else 0.0
+    worst = worst_window(data, ratios.words)
+    kept = not failed and score >= threshold and worst >= WINDOW_THRESHOLD
+    return n_words, chars, symbols, lines, repeats, failed, kept, score, worst
 
 
 def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -125,16 +177,16 @@ def quality_verdicts(docs: DataFrame, trusted: DataFrame, threshold: float = THR
     A null or empty text has no words and fails the length rule. Repeated rows each get a
     row. Other columns of ``docs`` are ignored.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(ngram_log_ratios(docs, trusted))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted))
     return map_rows(docs.select("doc_id", F.col("text").cast("binary")),
                     lambda doc_id, text: [(doc_id, *judge(text, ratios.value, threshold))],
                     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-                    "n_repeat_words bigint, base_failed boolean, kept boolean, score double")
+                    "n_repeat_words bigint, base_failed boolean, kept boolean, score double, worst_window double")
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns."""
-    ratios = docs.sparkSession.sparkContext.broadcast(ngram_log_ratios(docs, trusted))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted))
     at = docs.columns.index("text")
 
     def passing(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

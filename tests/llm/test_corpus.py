@@ -173,6 +173,14 @@ def test_quality(spark, docs, empty):
     assert quality.keep_good(empty, good).count() == 0 and quality.keep_good(docs, good.limit(0)).count() > 0
 
 
+def test_a_few_untrusted_words_in_a_long_text_count(spark):
+    # made-up insult in otherwise ordinary texts
+    rows = [(i, prose(100 + i, 300) + (" you zorgwit " if i % 4 == 0 else " ") + prose(500 + i, 300)) for i in range(200)]
+    good = spark.createDataFrame([(i,) for i in range(200) if i % 4 and i % 3], "doc_id bigint")
+    found = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string"), good).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(0, 200, 4))
+
+
 def test_licenses(spark, docs, empty):
     rows = {r.doc_id: r for r in licenses.license_notices(docs).collect()}
     assert rows[12].base_labels == "cc-by,reserved" and rows[12].labels == "cc-by,cc-by-4.0,reserved" and rows[12].n_base == 2
