@@ -7,6 +7,7 @@ occurrence by rank stays, and every other one is removed with its original offse
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import xxhash
@@ -15,31 +16,35 @@ from pyspark.sql import functions as F
 
 from smogline.llm.common import map_rows, stored, table
 
-#: Shorter lines, such as headings and greetings, repeat by chance and stay.
-MIN_WORDS = 5
-_WORD = re.compile(r"\w+")
+#: Combining marks belong to words: in many scripts they are the vowels.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c).startswith("M"))
+_WORD = re.compile(rf"[\w{_MARKS}]+")
 
 
-def line_digests(text: str | None, min_words: int = MIN_WORDS) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, digest, digest) of each line with enough words; case, spacing and punctuation don't count."""
+def digest(text: str) -> tuple[int, int]:
+    """128-bit digest of the words; case, spacing and punctuation count only where there are no words."""
+    number = xxhash.xxh3_128_intdigest((" ".join(_WORD.findall(text.lower())) or text.strip()).encode())
+    return (number >> 64) - (1 << 63), (number & (1 << 64) - 1) - (1 << 63)
+
+
+def line_digests(text: str | None) -> Iterator[tuple[int, int, int, int]]:
+    """(start, end, digest, digest) of each line that isn't blank."""
     start = 0
     for line in (text or "").split("\n"):
         end = start + len(line)
-        words = _WORD.findall(line.lower())
-        if len(words) >= min_words:
-            number = xxhash.xxh3_128_intdigest(" ".join(words).encode())
-            yield start, end, (number >> 64) - (1 << 63), (number & (1 << 64) - 1) - (1 << 63)
+        if line and not line.isspace():
+            yield start, end, *digest(line)
         start = end + 1
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end, first_id, first_start) of every line that occurred earlier.
 
-    Lines rank by (doc_id, start). Rows without an id rank last; offsets are in characters.
-    Rows equal in id and line position count as one occurrence. Null and empty texts have no lines.
+    They rank by (doc_id, start). Rows without an id rank last; offsets are in characters.
+    Rows equal in id and position count as one occurrence. Null and empty texts have no lines.
     """
     lines = stored(map_rows(docs.select("doc_id", "text"),
-                            lambda doc_id, text: [(doc_id, *x) for x in line_digests(text, min_words)],
+                            lambda doc_id, text: [(doc_id, *x) for x in line_digests(text)],
                             "doc_id bigint, start bigint, end bigint, h1 bigint, h2 bigint"), "line-dedup")
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "start")
     first = (lines.groupBy("h1", "h2").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
@@ -50,12 +55,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .select("doc_id", "start", "end", "first_id", "first_start"))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` rows as (doc_id, text, removed): the text left and the [start, end) spans cut from the original.
 
     Rows that share an id share the spans found under it; rows without an id stay whole.
     """
-    spans = (repeated_lines(docs, min_words).filter("doc_id is not null").groupBy("doc_id")
+    spans = (repeated_lines(docs).filter("doc_id is not null").groupBy("doc_id")
              .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     def cut(doc_id: int, text: str | None, starts: list[int] | None, ends: list[int] | None) -> list[tuple]:

@@ -198,6 +198,13 @@ def test_repeated_lines_keep_their_first_place(spark, docs, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_every_line_that_is_not_blank_is_compared(spark):
+    chinese = "今天的天气非常好我们一起去公园散步吧"
+    rows = [(1, f"Menu\n{chinese}\n---\nकि"), (2, f"menu:\n{chinese}。\n---\nकी\n***")]
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "की\n***"}
+
+
 def test_secrets_are_masked(spark, docs, empty):
     masked = secrets.mask_secrets(docs)
     texts = {r.doc_id: r.text for r in masked.collect()}
