@@ -2,6 +2,7 @@
 
 Lines are normalised and hashed; the digests are grouped over all documents, the earliest
 occurrence by rank stays, and every other one is removed with its original offsets kept.
+The sentences of longer lines are hashed too, so that a passage repeated inside a line goes.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from smogline.llm.common import map_rows, stored, table
 
+#: Shorter sentences inside a line repeat by chance and stay; in UTF-8 bytes, which suits scripts without spaces.
+MIN_SENTENCE_BYTES = 40
 #: Combining marks belong to words: in many scripts they are the vowels.
 _MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c).startswith("M"))
 _WORD = re.compile(rf"[\w{_MARKS}]+")
+_SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？]["')\]」』”’]*\s*""")
 
 
 def digest(text: str) -> tuple[int, int]:
@@ -28,17 +32,24 @@ def digest(text: str) -> tuple[int, int]:
 
 
 def line_digests(text: str | None) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, digest, digest) of each line that isn't blank."""
+    """(start, end, digest, digest) of each line that isn't blank, and of each longer sentence inside one."""
     start = 0
     for line in (text or "").split("\n"):
         end = start + len(line)
         if line and not line.isspace():
-            yield start, end, *digest(line)
+            whole = digest(line)
+            yield start, end, *whole
+            ends = [m.end() for m in _SENTENCE_END.finditer(line)]
+            if ends and ends != [len(line)]:
+                for a, b in zip([0, *ends], [*ends, len(line)]):
+                    # a sentence with all words of its line is not a second occurrence
+                    if len(line[a:b].encode()) >= MIN_SENTENCE_BYTES and (part := digest(line[a:b])) != whole:
+                        yield start + a, start + b, *part
         start = end + 1
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, first_id, first_start) of every line that occurred earlier.
+    """(doc_id, start, end, first_id, first_start) of every line or sentence that occurred earlier.
 
     They rank by (doc_id, start). Rows without an id rank last; offsets are in characters.
     Rows equal in id and position count as one occurrence. Null and empty texts have no lines.
@@ -66,11 +77,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     def cut(doc_id: int, text: str | None, starts: list[int] | None, ends: list[int] | None) -> list[tuple]:
         if text is None or not starts:
             return [(doc_id, text, [], [])]
-        kept, at = [], 0
+        spans: list[list[int]] = []
         for a, b in zip(starts, ends):
+            if spans and a <= spans[-1][1]:  # sentences of one line, or of a line that goes as a whole
+                spans[-1][1] = max(b, spans[-1][1])
+            else:
+                spans.append([a, b])
+        kept, at = [], 0
+        for a, b in spans:
             kept.append(text[at:a])
-            at = b + 1  # with the line break
-        return [(doc_id, "".join(kept) + text[at:], starts, ends)]
+            whole_line = (a == 0 or text[a - 1:a] == "\n") and text[b:b + 1] == "\n"
+            at = b + whole_line  # with the line break
+        return [(doc_id, "".join(kept) + text[at:], *map(list, zip(*spans)))]
 
     joined = docs.select("doc_id", "text").join(spans, "doc_id", "left")
     out = map_rows(joined.select("doc_id", "text", "removed.start", "removed.end"), cut,
@@ -79,5 +97,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier document, or an earlier place in it, already has."""
+    """Every document without the lines and longer sentences that an earlier document, or an earlier place in it, already has."""
     return without_repeated_lines(table(spark, folder, "documents"))

@@ -205,6 +205,14 @@ def test_every_line_that_is_not_blank_is_compared(spark):
     assert found == {1: rows[0][1], 2: "की\n***"}
 
 
+def test_passages_inside_lines_are_cut(spark):
+    a, b, c = (" ".join(prose(s, 12).replace(".", "").split()).capitalize() + ". " for s in (41, 42, 43))
+    rows = [(1, a + b), (2, f"So. {c}{a}{b}So."), (3, f"{b.strip()}\nEnd"), (4, f"!!! {prose(44, 8)}")]
+    found = {r.doc_id: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: r.text for i, r in found.items()} == {1: rows[0][1], 2: f"So. {c}So.", 3: "End", 4: rows[3][1]}
+    assert [rows[1][1][s.start:s.end] for s in found[2].removed] == [a + b]
+
+
 def test_secrets_are_masked(spark, docs, empty):
     masked = secrets.mask_secrets(docs)
     texts = {r.doc_id: r.text for r in masked.collect()}
