@@ -15,9 +15,10 @@ from smogline.llm.common import stored, table
 
 #: Given rules: host and path prefix, and what happens to pages under it.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-#: A mined rule needs this share of the labelled pages, and this share of bad pages among its own.
-#: Two good pages are added to its own, so that a rule seen on few pages is not trusted.
-MIN_SUPPORT = 0.002
+#: A mined rule needs this many bad pages, however many pages are labelled, and this share of bad pages among
+#: its own. Two good pages are added to its own, so that a rule seen on few pages is not trusted: with
+#: fewer than three bad pages no rule reaches the share.
+MIN_PAGES = 3
 MIN_CONFIDENCE = 0.6
 UNSEEN_GOOD = 2
 #: Tokens a mined rule combines, at most.
@@ -42,16 +43,18 @@ def url_tokens(host_: Column | str, path_: Column | str) -> Column:
     return F.array_distinct(F.concat(labels, words))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(rule_id, tokens, confidence) of token combinations that lead to bad pages.
 
     ``labelled`` has ``url`` and ``bad``. Rows with nulls are left out. A rule is pruned when
     a part of it is already a rule with at least its confidence.
     """
-    items = (labelled.filter("url is not null and bad is not null")
+    items = stored(labelled.filter("url is not null and bad is not null")
              .select(url_tokens(host("url"), path("url")).alias("tokens"), "bad")
-             .select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")))
-    frequent = stored(FPGrowth(itemsCol="items", minSupport=min_support).fit(items).freqItemsets
+             .select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")), "urls")
+    # half a page less, so that rounding the share up gives min_pages again
+    support = min(1.0, (min_pages - 0.5) / max(1, items.count()))
+    frequent = stored(FPGrowth(itemsCol="items", minSupport=support).fit(items).freqItemsets
                       .filter(F.size("items") <= MAX_TOKENS + 1)
                       .select(F.array_sort("items").alias("items"), "freq"), "urls")
     bad = frequent.filter(F.array_contains("items", BAD)).select(

@@ -250,6 +250,14 @@ def test_urls(spark):
     assert urls.judge_urls(pages, none).count() == 9 and urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_the_same_pages_give_the_same_url_rule_at_every_size(spark):
+    bad = [(f"http://bad.example.org/buy/{i}", True) for i in range(4)]
+    for others in (40, 4000):
+        fine = [(f"http://fine.example.org/read/{i}", False) for i in range(others)]
+        rules = urls.mine_rules(spark.createDataFrame([*bad, *fine], "url string, bad boolean")).collect()
+        assert {tuple(r.tokens) for r in rules} == {("h:bad",), ("p:buy",)}
+
+
 def test_pipeline(spark):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
