@@ -1,7 +1,7 @@
 """License scan: find licence notices by their rare words.
 
-An index lists where each template has its rarest words. A text's rare licence words vote
-for the places where a template would have to begin; places with enough agreement are
+An index lists where each template has the words of its mandatory phrases. The rarest of them
+that a text has vote for the places where a template would have to begin; places with enough agreement are
 verified by the template's mandatory phrases, and scored by the share of its words found.
 """
 
@@ -45,7 +45,7 @@ TEMPLATES = (
     Template("cc-by-4.0", "licensed under cc by 4 0", ("cc by 4 0",)),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
 )
-#: Rarest words of each notice that are looked up, and how many must agree on its place.
+#: Rarest mandatory words of each notice that are looked up, and how many must agree on its place.
 RARE_WORDS, AGREEING = 4, 2
 
 _NO_WORD = bytes(range(0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
@@ -92,12 +92,14 @@ class Index:
     def _add(self, label: str, text: str, required: tuple[str, ...], weights: dict[bytes, float],
              rare: int, base: bool) -> None:
         words = text.encode().split()
-        chosen = sorted(range(len(words)), key=lambda i: (-weights[words[i]], i))[:rare]
         phrases = []
         for phrase in required:
             wanted = phrase.encode().split()
             at = next(i for i in range(len(words)) if words[i:i + len(wanted)] == wanted)
             phrases.append((at, wanted))
+        # a text without all mandatory words cannot match, so the rarest of them are the rarest in every text that can
+        mandatory = {at + k for at, wanted in phrases for k in range(len(wanted))}
+        chosen = sorted(mandatory, key=lambda i: (-weights[words[i]], i))[:rare]
         for i in chosen:
             self.postings[words[i]].append((len(self.templates), i))
         self.templates.append((label, words, min(AGREEING, len(chosen)), phrases, base))

@@ -189,6 +189,14 @@ def test_licenses(spark, docs, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+def test_licence_is_found_by_its_mandatory_phrase_alone():
+    even = dict.fromkeys((w for t in (*licenses.PHRASES, *(t.text for t in licenses.TEMPLATES)) for w in t.encode().split()), 1.0)
+    for index in (licenses.Index(even), licenses.Index(even | {b"source": 9.0, b"code": 9.0, b"form": 9.0, b"subject": 9.0})):
+        assert licenses.scan(b"Licensed under the Mozilla Public License, v. 2.0.", index)[5] == "mpl-2.0"
+        for t in licenses.TEMPLATES:
+            assert t.label in licenses.scan(f"See: {t.required[0]}.".encode(), index)[5].split(",")
+
+
 def test_repeated_lines_keep_their_first_place(spark, docs, empty):
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     texts = dict(TEXTS)
