@@ -19,9 +19,10 @@ from smogline.llm.common import map_rows, stored, table
 
 #: Shorter sentences inside a line repeat by chance and stay; in UTF-8 bytes, which suits scripts without spaces.
 MIN_SENTENCE_BYTES = 40
-#: Combining marks belong to words: in many scripts they are the vowels.
-_MARKS = "".join(c for c in map(chr, range(0x300, 0x1F000)) if unicodedata.category(c).startswith("M"))
-_WORD = re.compile(rf"[\w{_MARKS}]+")
+#: Combining marks belong to words: in many scripts they are the vowels. Rarer scripts, beyond U+FFFF, count as a
+#: whole, because a pattern that lists their marks one by one is four times slower.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c).startswith("M"))
+_WORD = re.compile(rf"[\w{_MARKS}\U00010000-\U0001EFFF]+")
 _SENTENCE_END = re.compile(r"""[.!?…]["')\]»”’]*\s+|[。！？]["')\]」』”’]*\s*""")
 
 
