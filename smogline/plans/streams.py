@@ -39,13 +39,21 @@ def stream_readings_to_tables(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_station_means_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means per station kept up to date by the stream, late records included."""
     tables = _consume(spark, folder, "hourly_station_means_stream", aggregates=True)
-    return C.hourly_means(C.merged_partials(spark, tables, "hourly", ["station_name", "hour_start"]))
+    return C.hourly_means(C.read_output(spark, tables, "hourly_partials"))
 
 
 def running_station_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-station running totals of records received, stored and rejected."""
     tables = _consume(spark, folder, "running_station_counts_stream", aggregates=True)
-    return C.station_totals(C.merged_partials(spark, tables, "station", ["station_name"]))
+    return C.station_totals(C.read_output(spark, tables, "station_partials"))
+
+
+def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 100-record chunk, the consumer's counts of received, deduplicated, stored and refused readings.
+
+    The metrics table also has the seconds from the start of the micro-batch until both tables were written.
+    """
+    return C.read_output(spark, _consume(spark, folder, "batch_metrics"), "metrics").drop("seconds")
 
 
 def batch_throughput(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +74,7 @@ def resume_after_stop(spark: SparkSession, messages: DataFrame, committed: DataF
                       tables: C.Tables) -> None:
     """Process the records not yet handled, write both tables, then commit new offsets."""
     todo = unprocessed(messages, committed)
-    C.ReadingConsumer(spark, tables, aggregates=False).process(todo, epoch=0, final=True)
+    C.ReadingConsumer(spark, tables, aggregates=False).process(todo, 0, store_empty=True)
     done = (todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
             .withColumn("committed_at", F.current_timestamp()))
     kept = committed.join(done.select("topic", "partition"), ["topic", "partition"], "left_anti")
@@ -80,5 +88,3 @@ def resume_stream_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     tables = C.Tables(run_dir(spark, "resume_stream_after_stop"))
     resume_after_stop(spark, read_table(spark, folder, MESSAGES), read_table(spark, folder, STREAM_OFFSETS), tables)
     return C.read_output(spark, tables, "cleaned").select(*CLEANED_OUTPUT)
-
-

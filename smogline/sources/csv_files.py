@@ -6,7 +6,7 @@ position once a schema is given and takes the header of one file for all, so ins
 each file is read whole (landing files are bounded, up to a few thousand lines) and cut
 into records and cells by patterns, at any width. Quoted cells may hold commas, doubled
 quotes and line breaks. Cells keep their exact text, padding included; an empty cell
-stays an empty string.
+stays an empty string. A byte-order mark is not part of the header.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def read_landing_files(spark: SparkSession, path: str, fields: tuple[str, ...] =
     """
     files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0)).alias("records"))
+        F.regexp_extract_all(F.ltrim("value", F.lit("\ufeff")), F.lit(_RECORD), F.lit(0)).alias("records"))
     lines = (files.select("file_name", _cells(F.get("records", F.lit(0))).alias("header"),
                           F.posexplode(F.slice("records", F.lit(2), F.greatest(F.size("records"), F.lit(1)))).alias("row_no", "line"))
              .select("file_name", F.col("row_no").cast("bigint").alias("row_no"), "header", _cells(F.col("line")).alias("cells")))

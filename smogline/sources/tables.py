@@ -25,12 +25,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The path and its file system (HDFS, object store, local), as the cluster's own library sees them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the cluster's file system (HDFS, object stores, local)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    found, fs = hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
 def completed_parts(spark: SparkSession, root: str, key: str) -> list[int]:
@@ -38,8 +41,7 @@ def completed_parts(spark: SparkSession, root: str, key: str) -> list[int]:
     if not path_exists(spark, root):
         return []
     jvm = spark.sparkContext._jvm
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root_path, fs = hadoop_path(spark, root)
     found = []
     for status in fs.listStatus(root_path):
         name = status.getPath().getName()

@@ -1,29 +1,33 @@
 """The streaming consumer: parse, dedup and clean each micro-batch into the stored tables.
 
-Every micro-batch is handled by ``foreachBatch``:
+Every micro-batch is handled by ``foreachBatch``, and every record is stored with the
+micro-batch that brings it:
 
-1. Records of chunks that are not complete yet (fewer than 100 records) wait in a per-epoch
-   pending folder and join the next micro-batch, so a chunk is always cleaned whole,
-   wherever the trigger cut the stream and in whatever order its files arrive. Every epoch
-   leaves a completed folder, even when nothing waits. At the end of a run the waiting
-   chunks are cleaned as far as they go, as a load of their own that the next run replaces.
+1. A chunk is cleaned as a whole. One that may still get records stays open: its records are
+   kept, and the next micro-batch cleans them again together with what has come since. A chunk
+   closes when it has 100 records or when its partition has passed it, so offsets that the
+   topic does not have hold nothing up.
 2. The raw table is written before the cleaned table; rows either table refuses go to a
    quarantine table with their reason.
-3. Every write is tagged with the micro-batch's epoch and replaces an earlier attempt at
-   the same epoch, so a retry after a failure or a restart stores nothing twice. The
-   checkpoint makes the stream resume after the last committed epoch.
-4. Per-chunk counts and the batch's duration go to a metrics table; per (station, hour)
-   and per-station partial sums feed the running aggregates, which also write the new
-   totals of the groups each epoch touched and a snapshot every ``snapshot_every`` epochs.
+3. When all tables are written, a snapshot names their folders (see ``sources.snapshots``).
+   Readers take the rows of closed chunks from every folder and those of open chunks from the
+   newest. A micro-batch that is repeated after its snapshot was published is skipped; one that
+   failed before leaves nothing that readers see.
+4. Folders of earlier micro-batches are merged in powers of ``merge_every``, so a snapshot names
+   few, and the work for one micro-batch does not grow with the number before it.
+5. Per-chunk counts and the time until both tables were written go to a metrics table; per
+   (station, hour) and per-station partial sums feed the running aggregates, which also write
+   the new totals of the groups that each micro-batch touched.
 """
 
 from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +35,7 @@ from smogline import schema
 from smogline.operators import checks, clean
 from smogline.plans import messages as M
 from smogline.sources import sinks
-from smogline.sources.tables import completed_parts, path_exists, read_parquet_or_empty
+from smogline.sources.snapshots import Part, Snapshots
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -39,9 +43,11 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType()), T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
-EPOCH = "epoch"
-#: The load that holds chunks still open at the end of a run; it sorts after every epoch.
-OPEN_EPOCH = (1 << 31) - 1
+#: True for rows of chunks that a later micro-batch cleans again.
+OPEN = "_open"
+#: How far a partition may run ahead of records still to come. Kafka keeps a partition's order and
+#: needs 0; files of messages may arrive in any order.
+REORDERED = 10_000
 
 
 @dataclass
@@ -57,19 +63,23 @@ class Tables:
         return self.path("_checkpoint")
 
 
-def tag_complete_chunks(records: DataFrame, final: bool) -> DataFrame:
-    """Mark each record ``_done`` when its chunk holds ``CHUNK_SIZE`` records; others wait for more.
+def partition_tops(records: DataFrame) -> DataFrame:
+    """The highest offset seen of each partition."""
+    return records.groupBy("partition").agg(F.max("offset").alias("top"))
 
-    With ``final`` everything is complete. Only the few open chunks are joined back, so the
-    payloads need no shuffle.
+
+def tag_open_chunks(records: DataFrame, tops: DataFrame, reordered: int) -> DataFrame:
+    """Mark the records of chunks with fewer than ``CHUNK_SIZE`` that their partition has not passed yet.
+
+    Only the few open chunks are joined back, so the payloads need no shuffle.
     """
-    if final:
-        return records.withColumn("_done", F.lit(True))
     chunk = F.expr(f"offset div {schema.CHUNK_SIZE}")
+    passed = (F.col("_chunk") + 1) * schema.CHUNK_SIZE + reordered
     waiting = (records.groupBy("partition", chunk.alias("_chunk")).agg(F.count(F.lit(1)).alias("_n"))
-               .filter(F.col("_n") < schema.CHUNK_SIZE))
+               .filter(F.col("_n") < schema.CHUNK_SIZE).join(tops, "partition").filter(F.col("top") < passed)
+               .select("partition", "_chunk", F.lit(True).alias("_waits")))
     return (records.withColumn("_chunk", chunk).join(waiting, ["partition", "_chunk"], "left")
-            .withColumn("_done", F.col("_n").isNull()).drop("_chunk", "_n"))
+            .withColumn(OPEN, F.col("_waits").isNotNull()).drop("_chunk", "_waits"))
 
 
 def hourly_partials(stored: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def hourly_partials(stored: DataFrame) -> DataFrame:
         aggs += [F.sum(m).cast("decimal(38,2)").alias(f"{m}_sum"), F.count(m).alias(f"{m}_n")]
     aggs += [F.sum("air_index").cast("decimal(38,0)").alias("air_index_sum"),
              F.count("air_index").alias("air_index_n")]
-    return stored.groupBy("station_name", F.date_trunc("hour", "last_updated_datetime").alias("hour_start")).agg(*aggs)
+    return stored.groupBy(OPEN, "station_name", F.date_trunc("hour", "last_updated_datetime").alias("hour_start")).agg(*aggs)
 
 
 def station_partials(cands: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def station_partials(cands: DataFrame) -> DataFrame:
     Every record of a dedup group shares its station and update time, so the survivors'
     ``dropped`` counts give the records received without decoding them again.
     """
-    return (cands.filter(F.col("station_name").isNotNull()).groupBy("station_name")
+    return (cands.filter(F.col("station_name").isNotNull()).groupBy(OPEN, "station_name")
             .agg((F.count(F.lit(1)) + F.sum("dropped")).cast("bigint").alias("received"),
                  F.count(F.lit(1)).alias("after_dedup"),
                  F.count(F.when(F.col("reason").isNull(), 1)).alias("stored"),
@@ -96,185 +106,177 @@ def station_partials(cands: DataFrame) -> DataFrame:
                  F.max("last_updated_datetime").alias("latest_update")))
 
 
-SNAPSHOT_COL = "upto_epoch"
-
-
 def merge_rows(partials: DataFrame, keys: list[str]) -> DataFrame:
     """Merge partial sums per key: counts and sums add up, latest times take the maximum."""
-    aggs = [F.max(c).alias(c) if c.startswith("latest_") else F.sum(c).alias(c)
+    kinds = dict(partials.dtypes)
+    aggs = [F.max(c).alias(c) if c.startswith("latest_") else F.sum(c).cast(kinds[c]).alias(c)
             for c in partials.columns if c not in keys]
     return partials.groupBy(*keys).agg(*aggs)
 
 
-def merged_partials(spark: SparkSession, tables: Tables, name: str, keys: list[str]) -> DataFrame:
-    """The latest snapshot of partial sums plus every partial written after it."""
-    partials = spark.read.parquet(tables.path(f"{name}_partials"))
-    epoch = F.col(sinks.LOAD_COL).cast("bigint")
-    snap_path = tables.path(f"{name}_snapshots")
-    if not path_exists(spark, snap_path):
-        return partials.drop(sinks.LOAD_COL)
-    last = spark.read.parquet(snap_path).agg(F.max(SNAPSHOT_COL)).first()[0]
-    newer = partials.filter(epoch > last).drop(sinks.LOAD_COL)
-    base = spark.read.parquet(os.path.join(snap_path, f"{SNAPSHOT_COL}={last}"))
-    return base.unionByName(newer)
-
-
-OUTPUTS = ("raw", "cleaned", "quarantine", "metrics", "hourly_partials", "hourly_updates",
-           "station_partials", "station_updates")
+#: Running aggregates: their partial sums' keys.
+AGGREGATES = {"hourly": ["station_name", "hour_start"], "station": ["station_name"]}
 
 
 class ReadingConsumer:
     """The ``foreachBatch`` handler writing raw, cleaned, quarantine and metrics tables."""
 
     def __init__(self, spark: SparkSession, tables: Tables, aggregates: bool = True,
-                 on_invalid: str = "quarantine", snapshot_every: int = 50):
+                 on_invalid: str = "quarantine", merge_every: int = 50, reordered: int = REORDERED,
+                 follow: Callable[[ReadingConsumer, int], list[Part]] | None = None):
         self.spark = spark
         self.tables = tables
         self.aggregates = aggregates
         self.on_invalid = on_invalid
-        self.snapshot_every = snapshot_every
-        self.last_epoch: int | None = None
-
-    def _pending_path(self, epoch: int) -> str:
-        return self.tables.path(f"pending/{EPOCH}={epoch}")
-
-    def _pending_before(self, epoch: int) -> DataFrame:
-        """The records still waiting after the epoch before this one (none before the first)."""
-        return read_parquet_or_empty(self.spark, self._pending_path(epoch - 1), MESSAGE_SCHEMA)
-
-    def _clear_open(self) -> None:
-        """Empty the load of open chunks: their records are waiting and will be stored with this run."""
-        for name in OUTPUTS:
-            path = f"{self.tables.path(name)}/{sinks.LOAD_COL}={OPEN_EPOCH}"
-            if path_exists(self.spark, path):
-                columns = self.spark.read.parquet(path).schema
-                self.spark.createDataFrame([], columns).write.mode("overwrite").parquet(path)
-
-    def _save_pending(self, waiting: DataFrame, epoch: int) -> None:
-        """Store the waiting records of ``epoch`` in their own folder, even when none wait.
-
-        Each epoch's set has its own folder, read by exact path, so reading one epoch's set
-        never lists a folder another write is replacing. An empty set still leaves a
-        completed folder, so a later epoch never mistakes an older, already processed set
-        for the current one.
-        """
-        waiting.write.mode("overwrite").parquet(self._pending_path(epoch))
+        self.merge_every = merge_every
+        self.reordered = reordered
+        #: Called with the number of a written micro-batch; returns the folders of further tables.
+        self.follow = follow
+        self.snapshots = Snapshots(spark, tables.root)
+        self.last = self.snapshots.latest()
+        self.parts = self.snapshots.parts(self.last)
+
+    def rows(self, name: str, epoch: int | None, parts: list[Part]) -> DataFrame:
+        """The rows of a table as of ``epoch``: those of closed chunks, and the open ones of the newest folder."""
+        table = self.snapshots.read(name, parts)
+        newest = F.col(sinks.LOAD_COL).cast("string") == str(epoch)
+        return table.filter(~F.col(OPEN) | newest).drop(OPEN, sinks.LOAD_COL)
+
+    def _write_part(self, df: DataFrame, name: str, load: str | int, level: int = 0) -> None:
+        sinks.write_load(df, self.tables.path(name), str(load))
+        self.parts.append(Part(name, f"{name}/{sinks.LOAD_COL}={load}", str(load), level))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        if self.last_epoch is None:
-            self._clear_open()
-        self.process(batch, epoch, final=False)
-        self.last_epoch = epoch
+        self.process(batch, epoch)
 
-    def process(self, batch: DataFrame, epoch: int, final: bool = False) -> None:
+    def process(self, batch: DataFrame, epoch: int, store_empty: bool = False) -> None:
+        """Store the records of ``batch`` as micro-batch ``epoch``, unless that was published already.
+
+        Without records nothing is written, or with ``store_empty`` tables without rows.
+        """
         started = time.time()
-        records = batch.select(*MESSAGE_SCHEMA.fieldNames())
-        if not final:
-            records = records.unionByName(self._pending_before(epoch))
-        tagged = tag_complete_chunks(records, final).persist()
-        ready, waiting = tagged.filter("_done").drop("_done"), tagged.filter(~F.col("_done")).drop("_done")
+        if (self.last is not None and epoch <= self.last) or (not store_empty and batch.isEmpty()):
+            return
+        before, records = self.parts, batch.select(*MESSAGE_SCHEMA.fieldNames())
+        tops = partition_tops(records)
+        if self.last is not None:
+            records = records.unionByName(self.snapshots.read("pending", before).drop(sinks.LOAD_COL))
+            tops = (self.snapshots.read("tops", before).drop(sinks.LOAD_COL).unionByName(tops)
+                    .groupBy("partition").agg(F.max("top").alias("top")))
+        self.parts = [p for p in before if p.table not in ("pending", "tops")]
         try:
-            if not final:
-                self._save_pending(waiting, epoch)
-                if ready.isEmpty():
-                    return
-            self._write(ready, str(epoch), started)
-        finally:
-            tagged.unpersist()
-
-    def _emit(self, partials: DataFrame, name: str, keys: list[str], finish, load_id: str) -> None:
-        """Store this batch's partial sums, then the new totals of the groups it touched.
-
-        Every ``snapshot_every`` epochs the partial sums so far are merged into a
-        snapshot, so the work per epoch stays bounded as the stream runs on.
+            self._write_part(tops, "tops", epoch)
+            tops = self.snapshots.read("tops", self.parts).drop(sinks.LOAD_COL)
+            tagged = tag_open_chunks(records, tops, self.reordered).persist()
+            try:
+                self._write_part(tagged.filter(OPEN).drop(OPEN), "pending", epoch)
+                self._write(tagged, epoch, started)
+            finally:
+                tagged.unpersist()
+            if self.follow:
+                self.parts += self.follow(self, epoch)
+            self._merge(epoch)
+            if not self.snapshots.publish(epoch, self.parts):
+                raise RuntimeError(f"another consumer has published micro-batch {epoch} of {self.tables.root}")
+            self.last = epoch
+        except BaseException:
+            self.parts = before
+            raise
+
+    def _merge(self, epoch: int) -> None:
+        """Merge each table's folders once there are ``merge_every`` of a level, into one of the next."""
+        for name in sorted({p.table for p in self.parts if p.key.split("-")[0].isdigit() and p.table not in ("pending", "tops")}):
+            level = 0
+            while len(old := [p for p in self.parts if p.table == name and p.level == level and p.key != str(epoch)]) >= self.merge_every:
+                rows = self.snapshots.read(name, old).filter(~F.col(OPEN)).drop(sinks.LOAD_COL)
+                keys = AGGREGATES.get(name.removesuffix("_partials"))
+                level += 1
+                self.parts = [p for p in self.parts if p not in old]
+                self._write_part(merge_rows(rows, [OPEN, *keys]) if keys else rows, name,
+                                 f"{old[-1].key.split('-')[0]}-merged-{level}", level)
+
+    def _emit(self, partials: DataFrame, name: str, finish: Callable[[DataFrame], DataFrame], epoch: int) -> None:
+        """Store this micro-batch's partial sums, then the new totals of the groups it touched.
+
+        Groups of chunks that were open before count as touched: their rows may have changed.
         """
-        sinks.write_load(partials, self.tables.path(f"{name}_partials"), load_id)
-        touched = partials.select(*keys).distinct()
-        current = merged_partials(self.spark, self.tables, name, keys)
-        sinks.write_load(finish(current.join(touched, keys, "left_semi")),
-                         self.tables.path(f"{name}_updates"), load_id)
-        epoch = int(load_id)
-        if 0 < epoch < OPEN_EPOCH and epoch % self.snapshot_every == 0:
-            # Each snapshot has its own folder, so writing it never touches the one just read.
-            merge_rows(current, keys).write.mode("overwrite").parquet(
-                os.path.join(self.tables.path(f"{name}_snapshots"), f"{SNAPSHOT_COL}={epoch}"))
-
-    def _write(self, ready: DataFrame, load_id: str, started: float) -> None:
-        decoded = M.decode(ready, carry=("timestamp",))
+        table, keys = f"{name}_partials", AGGREGATES[name]
+        before = [p for p in self.parts if p.table == table]
+        self._write_part(partials, table, epoch)
+        now = self.snapshots.read(table, self.parts)
+        latest = [str(epoch), str(self.last)] if before else [str(epoch)]
+        touched = now.filter(F.col(sinks.LOAD_COL).cast("string").isin(latest)).select(*keys).distinct()
+        totals = finish(self.rows(table, epoch, self.parts).join(touched, keys, "left_semi"))
+        sinks.write_load(touched.join(totals, keys, "left"), self.tables.path(f"{name}_updates"), str(epoch))
+
+    def _write(self, records: DataFrame, epoch: int, started: float) -> None:
+        decoded = M.decode(records, carry=("timestamp", OPEN))
         deduped = M.deduplicate(decoded).persist()
         try:
             raw_checked = checks.enforce(checks.with_raw_checks(deduped), self.on_invalid)
             raw_ok = raw_checked.filter(F.col("reason").isNull())
-            sinks.write_load(raw_ok.select(M.raw_id().alias("id"), *M.IDS, *checks.to_raw_types(raw_ok)),
-                             self.tables.path("raw"), load_id)
-            cands = checks.enforce(checks.cleaned_candidates(clean.clean_batches(deduped, M.SCOPE),
-                                                             [*M.IDS, "batch_id", "dropped"]),
-                                   self.on_invalid).persist()
+            self._write_part(raw_ok.select(M.raw_id().alias("id"), *M.IDS, *checks.to_raw_types(raw_ok), OPEN), "raw", epoch)
+            with_raw = raw_checked.withColumnRenamed("reason", "raw_reason").withColumnRenamed("field", "raw_field")
+            cands = checks.enforce(checks.cleaned_candidates(
+                clean.clean_batches(with_raw, M.SCOPE),
+                [*M.IDS, "batch_id", "dropped", "raw_reason", "raw_field", OPEN]), self.on_invalid).persist()
             try:
-                stored = M.stored_cleaned(cands)
-                sinks.write_load(stored, self.tables.path("cleaned"), load_id)
-                quarantine = (raw_checked.filter(F.col("reason").isNotNull())
-                              .select(*M.IDS, F.lit("raw").alias("target"), "reason", "field")
-                              .unionByName(cands.filter(F.col("reason").isNotNull()).select(
-                                  *M.IDS, F.lit("cleaned").alias("target"), "reason",
-                                  F.lit(None).cast("string").alias("field"))))
-                sinks.write_load(quarantine, self.tables.path("quarantine"), load_id)
-                if self.aggregates:
-                    self._emit(hourly_partials(stored), "hourly", ["station_name", "hour_start"],
-                               hourly_means, load_id)
-                    self._emit(station_partials(cands), "station", ["station_name"], station_totals, load_id)
-                received = (ready.groupBy("partition", F.expr(f"offset div {schema.CHUNK_SIZE}").alias("batch_id"))
-                            .agg(F.count(F.lit(1)).alias("received")))
-                counts = (cands.groupBy(*M.SCOPE)
-                          .agg(F.count(F.lit(1)).alias("after_dedup"),
-                               F.count(F.when(F.col("reason").isNull(), 1)).alias("cleaned_stored"),
-                               F.count(F.when(F.col("reason").isNotNull(), 1)).alias("cleaned_rejected"))
-                          .join(received, M.SCOPE))
+                stored = checks.to_cleaned_types(cands.filter(F.col("reason").isNull()), [*M.IDS, OPEN])
+                self._write_part(stored, "cleaned", epoch)
                 seconds = time.time() - started
-                sinks.write_load(counts.withColumn("seconds", F.lit(seconds)),
-                                 self.tables.path("metrics"), load_id)
+                refused = F.explode(F.array(
+                    F.struct(F.lit("raw").alias("target"), F.col("raw_reason").alias("reason"), F.col("raw_field").alias("field")),
+                    F.struct(F.lit("cleaned").alias("target"), "reason", F.lit(None).cast("string").alias("field"))))
+                self._write_part(cands.select(*M.IDS, OPEN, refused.alias("r")).filter(F.col("r.reason").isNotNull())
+                                 .select(*M.IDS, "r.*", OPEN), "quarantine", epoch)
+                if self.aggregates:
+                    self._emit(hourly_partials(stored), "hourly", hourly_means, epoch)
+                    self._emit(station_partials(cands), "station", station_totals, epoch)
+                self._write_part(chunk_metrics(records, cands).withColumn("seconds", F.lit(seconds)), "metrics", epoch)
             finally:
                 cands.unpersist()
         finally:
             deduped.unpersist()
 
 
+def chunk_metrics(records: DataFrame, cands: DataFrame) -> DataFrame:
+    """Per chunk: records received, kept by dedup, and stored and refused by each table."""
+    def rows(condition: Column, name: str) -> Column:
+        return F.count(F.when(condition, 1)).alias(name)
+
+    received = (records.groupBy("partition", F.expr(f"offset div {schema.CHUNK_SIZE}").alias("batch_id"), OPEN)
+                .agg(F.count(F.lit(1)).alias("received")))
+    raw, cleaned = F.col("raw_reason"), F.col("reason")
+    counts = cands.groupBy(*M.SCOPE, OPEN).agg(
+        F.count(F.lit(1)).alias("after_dedup"), rows(raw.isNull(), "raw_stored"), rows(raw.isNotNull(), "raw_rejected"),
+        rows(cleaned.isNull(), "cleaned_stored"), rows(cleaned.isNotNull(), "cleaned_rejected"))
+    return received.join(counts, [*M.SCOPE, OPEN])
+
+
 def message_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Kafka-shaped records arriving as Parquet files under a path (a landing area)."""
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
 def run_consumer(spark: SparkSession, stream: DataFrame, tables: Tables, aggregates: bool = True,
-                 flush: bool = True, snapshot_every: int = 50, every: str | None = None) -> None:
-    """Consume everything available now, then clean the chunks still open as far as they go.
+                 every: str | None = None, **options) -> None:
+    """Consume everything available now; ``options`` go to :class:`ReadingConsumer`.
 
     With ``every`` (such as ``"10 seconds"``) the consumer keeps running at that interval
     until it is stopped.
     """
-    consumer = ReadingConsumer(spark, tables, aggregates, snapshot_every=snapshot_every)
+    consumer = ReadingConsumer(spark, tables, aggregates, **options)
     writer = stream.writeStream.foreachBatch(consumer).option("checkpointLocation", tables.checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
-    if flush:
-        flush_pending(spark, tables, consumer)
-
-
-def last_pending_epoch(spark: SparkSession, tables: Tables) -> int | None:
-    """The latest epoch whose waiting records were saved."""
-    return max(completed_parts(spark, tables.path("pending"), EPOCH), default=None)
-
-
-def flush_pending(spark: SparkSession, tables: Tables, consumer: ReadingConsumer) -> None:
-    """Store the open chunks as they are, under their own load; their records go on waiting."""
-    last = consumer.last_epoch if consumer.last_epoch is not None else last_pending_epoch(spark, tables)
-    waiting = spark.createDataFrame([], MESSAGE_SCHEMA)
-    if last is not None:
-        waiting = spark.read.schema(MESSAGE_SCHEMA).parquet(tables.path(f"pending/{EPOCH}={last}"))
-    consumer.process(waiting, OPEN_EPOCH, final=True)
+    if consumer.last is None:  # so that there are tables to read
+        consumer.process(spark.createDataFrame([], MESSAGE_SCHEMA), -1, store_empty=True)
 
 
 def read_output(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    return spark.read.parquet(tables.path(name)).drop(sinks.LOAD_COL)
+    """The rows of a table that the last finished micro-batch left."""
+    consumer = ReadingConsumer(spark, tables)
+    return consumer.rows(name, consumer.last, consumer.parts)
 
 
 def hourly_means(partials: DataFrame) -> DataFrame:
@@ -293,11 +295,10 @@ def station_totals(partials: DataFrame) -> DataFrame:
             .filter(F.col("after_dedup") > 0))
 
 
-
-
 def throughput(metrics: DataFrame) -> DataFrame:
-    """Per micro-batch (null for chunks still open): chunks, records received, kept, stored, rejected, seconds, rows per second."""
-    per_epoch = (metrics.groupBy(F.nullif(F.col(sinks.LOAD_COL).cast("bigint"), F.lit(OPEN_EPOCH)).alias("epoch"))
+    """Per micro-batch: chunks, records handled, kept, stored and rejected, seconds, rows per second."""
+    epoch = F.col(sinks.LOAD_COL).cast("string").try_cast("bigint")  # null for merged folders
+    per_epoch = (metrics.filter(epoch.isNotNull()).groupBy(epoch.alias("epoch"))
                  .agg(F.count(F.lit(1)).alias("chunks"), F.sum("received").alias("received"),
                       F.sum("after_dedup").alias("after_dedup"), F.sum("cleaned_stored").alias("stored"),
                       F.sum("cleaned_rejected").alias("rejected"), F.max("seconds").alias("seconds")))

@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from smogline.plans import messages as M
 from smogline.plans import streams as S
@@ -30,8 +31,8 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark):
     folder = data_dir("sf0.001")
     land = stage_files(folder, [37, 250, 251, 480])
     tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
-    C.run_consumer(spark, C.message_stream(spark, land), tables, flush=False)
-    C.run_consumer(spark, C.message_stream(spark, land), tables, flush=True)
+    C.run_consumer(spark, C.message_stream(spark, land), tables)
+    C.run_consumer(spark, C.message_stream(spark, land), tables)
     got = sorted(tuple(r) for r in C.read_output(spark, tables, "cleaned").select(*S.CLEANED_OUTPUT).collect())
     assert got == batch_rows(spark, folder)
     raw = C.read_output(spark, tables, "raw")
@@ -43,8 +44,20 @@ def test_retried_epoch_replaces_its_rows(spark):
     messages = spark.read.parquet(f"{folder}/reading_messages.parquet")
     tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
     consumer = C.ReadingConsumer(spark, tables)
-    consumer.process(messages, 0, final=True)
-    consumer.process(messages, 0, final=True)
+    follow = iter([RuntimeError("stopped after both writes"), []])
+
+    def stop_once(*_):
+        result = next(follow)
+        if isinstance(result, Exception):
+            raise result
+        return result
+
+    consumer.follow = stop_once
+    with pytest.raises(RuntimeError, match="stopped"):
+        consumer.process(messages, 0)
+    assert consumer.snapshots.latest() is None
+    consumer.process(messages, 0)
+    C.ReadingConsumer(spark, tables).process(messages, 0)  # repeated after it was published
     got = C.read_output(spark, tables, "cleaned")
     assert got.count() == got.select("partition", "offset").distinct().count()
     assert got.count() == M.cleaned_readings(spark, folder).count()
@@ -80,12 +93,12 @@ def test_updates_hold_new_totals_of_touched_groups(spark):
     folder = data_dir("sf0.001")
     land = stage_files(folder, [100, 200])
     tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
-    C.run_consumer(spark, C.message_stream(spark, land), tables, aggregates=True, snapshot_every=1)
-    final = {r.station_name: r for r in C.station_totals(
-        C.merged_partials(spark, tables, "station", ["station_name"])).collect()}
-    plain = C.station_totals(C.read_output(spark, tables, "station_partials")).collect()
+    C.run_consumer(spark, C.message_stream(spark, land), tables, aggregates=True, merge_every=2)
+    final = {r.station_name: r for r in C.station_totals(C.read_output(spark, tables, "station_partials")).collect()}
+    whole = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
+    C.ReadingConsumer(spark, whole).process(spark.read.parquet(f"{folder}/reading_messages.parquet"), 0)
+    plain = C.station_totals(C.read_output(spark, whole, "station_partials")).collect()
     assert {r.station_name: tuple(r) for r in plain} == {k: tuple(v) for k, v in final.items()}
-    assert os.path.exists(tables.path("station_snapshots"))
     updates = spark.read.parquet(tables.path("station_updates"))
     last = {}
     for r in updates.orderBy(updates["load_id"].cast("int")).collect():
@@ -126,7 +139,7 @@ def test_runs_with_open_chunks_store_every_record_once(spark, tmp_path):
         assert stored.count() == stored.distinct().count()
     got = sorted(tuple(r) for r in C.read_output(spark, tables, "cleaned").select(*S.CLEANED_OUTPUT).collect())
     assert got == batch_rows(spark, source)
-    totals = C.station_totals(C.merged_partials(spark, tables, "station", ["station_name"]))
+    totals = C.station_totals(C.read_output(spark, tables, "station_partials"))
     assert totals.agg({"stored": "sum"}).first()[0] == len(got)
 
 
@@ -145,3 +158,42 @@ def test_resume_with_nothing_left_returns_no_rows(spark, tmp_path):
         "topic", "partition", "`max(offset)` + 1 next_offset", "current_timestamp() committed_at")
      .write.parquet(str(tmp_path / "stream_offsets.parquet")))
     assert S.resume_stream_after_stop(spark, str(tmp_path)).count() == 0
+
+
+def test_offset_gaps_and_a_start_within_a_chunk_hold_nothing_back(spark):
+    # as after compaction or transactions of the topic: one offset of every chunk is missing
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/reading_messages.parquet").filter("offset >= 37 and offset % 100 <> 50")
+    tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
+    consumer = C.ReadingConsumer(spark, tables, aggregates=False, reordered=0)
+    for epoch, (a, b) in enumerate([(0, 90), (90, 260), (260, 270), (270, 10**9)]):
+        consumer.process(messages.filter(f"offset >= {a} and offset < {b}"), epoch)
+        seen = messages.filter(f"offset < {b}")
+        kept = C.read_output(spark, tables, "raw").select("partition", "offset").union(
+            C.read_output(spark, tables, "quarantine").filter("target = 'raw'").select("partition", "offset"))
+        stored = {(r.partition, r.offset) for r in kept.collect()}
+        assert stored == {(r.partition, r.offset) for r in M.deduplicate(M.decode(seen)).select("partition", "offset").collect()}
+        waiting = consumer.snapshots.read("pending", consumer.parts)
+        assert waiting.groupBy("partition").agg({"offset": "count"}).filter("`count(offset)` >= 100").count() == 0
+    got = sorted(tuple(r) for r in C.read_output(spark, tables, "cleaned").select(*S.CLEANED_OUTPUT).collect())
+    assert got == sorted(tuple(r) for r in M.stored_cleaned(M.cleaned_candidates(M.deduplicate(M.decode(messages)))).collect())
+
+
+def test_folders_named_by_a_snapshot_stay_few(spark):
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/reading_messages.parquet").persist()
+    tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
+    consumer = C.ReadingConsumer(spark, tables, aggregates=False, merge_every=2)
+    for epoch in range(5):
+        consumer.process(messages.filter(f"offset div 36 = {epoch}"), epoch)
+    cleaned = [p for p in consumer.parts if p.table == "cleaned"]
+    assert len(cleaned) <= 4 and max(p.level for p in cleaned) >= 2
+    whole = M.deduplicate(M.decode(messages.filter("offset < 180")))
+    assert C.read_output(spark, tables, "raw").count() + C.read_output(spark, tables, "quarantine").filter("target = 'raw'").count() == whole.count()
+    counts = C.read_output(spark, tables, "metrics").agg({"received": "sum"}).first()[0]
+    assert counts == messages.filter("offset < 180").count()
+
+
+def test_metrics_equal_the_batch_job(spark):
+    folder = data_dir("sf0.001")
+    got = S.batch_metrics(spark, folder)
+    plain = M.batch_metrics(spark, folder)
+    assert got.columns == plain.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
