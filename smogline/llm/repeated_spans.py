@@ -215,11 +215,18 @@ def without_repeated_spans(docs: DataFrame, match: int = MATCH) -> DataFrame:
 
 
 def document_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of what is left."""
+    """How much of every document is repeated elsewhere, a digest of what is left, and what was removed.
+
+    ``removed`` holds the [start, end) byte offsets of the removed spans in the original text.
+    """
 
     def summary(doc_id: int, data: bytes, starts: list[int] | None, ends: list[int] | None) -> list[tuple]:
         spans, left = cut(data, starts, ends)
-        return [(doc_id, len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest())]
-
-    return map_rows(with_spans(table(spark, folder, "documents")), summary,
-                    "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+        return [(doc_id, len(data), len(data) - len(left), len(spans), hashlib.sha256(left).hexdigest(),
+                 [a for a, _ in spans], [b for _, b in spans])]
+
+    found = map_rows(with_spans(table(spark, folder, "documents")), summary,
+                     "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, "
+                     "starts array<bigint>, ends array<bigint>")
+    removed = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end")).alias("removed")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", removed)

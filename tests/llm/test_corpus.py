@@ -207,14 +207,25 @@ def test_repeated_lines_keep_their_first_place(spark, docs, empty):
 
 
 def test_every_line_that_is_not_blank_is_compared(spark):
-    chinese = "今天的天气非常好我们一起去公园散步吧"
+    chinese = "今天的天气非常好我们一起去公园散步吧" * 2
     rows = [(1, f"Menu\n{chinese}\n---\nकि"), (2, f"menu:\n{chinese}。\n---\nकी\n***")]
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found == {1: rows[0][1], 2: "की\n***"}
 
 
+def test_only_true_repeats_of_some_length_are_cut(spark):
+    code = "\n".join(f"total_{i} += price[{i}] * 1.5" for i in range(8))
+    other = [code.replace("+=", "-="), code.replace("1.5", "15"), code.replace("[", "("), code.replace("* 1", "* -1")]
+    short = "}\n2024-01-05\nRead more"
+    rows = [(1, f"{code}\n{short}"), *[(i + 2, f"{x}\n\n{prose(50 + i, 30)}\n{short}") for i, x in enumerate(other)],
+            (7, prose(60, 40)), (7, prose(61, 40)), (8, prose(60, 40)), (6, "\n".join([prose(62, 10), code.upper() + ";", short]))]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    left = sorted((r.doc_id, r.text) for r in found)
+    assert left == sorted([*rows[:5], rows[5], rows[6], (8, ""), (6, prose(62, 10) + "\n")])
+
+
 def test_passages_inside_lines_are_cut(spark):
-    a, b, c = (" ".join(prose(s, 12).replace(".", "").split()).capitalize() + ". " for s in (41, 42, 43))
+    a, b, c = (" ".join(prose(s, 20).replace(".", "").split()).capitalize() + ". " for s in (41, 42, 43))
     rows = [(1, a + b), (2, f"So. {c}{a}{b}So."), (3, f"{b.strip()}\nEnd"), (4, f"!!! {prose(44, 8)}")]
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert {i: r.text for i, r in found.items()} == {1: rows[0][1], 2: f"So. {c}So.", 3: "End", 4: rows[3][1]}
@@ -270,3 +281,15 @@ def test_pipeline(spark):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert 0 < packed.select("doc_id").distinct().count() < 200
+
+
+def test_removed_spans_keep_original_offsets(spark, docs, tmp_path):
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    data = sorted((str(i), (t or "").encode()) for i, t in TEXTS)
+    found = sorted(repeated_spans.document_repeated_spans(spark, str(tmp_path)).collect(), key=lambda r: (str(r.doc_id), r.n_bytes))
+    for (doc_id, text), r in zip(sorted(data, key=lambda x: (x[0], len(x[1]))), found):
+        edges = [0, *(x for s in r.removed for x in (s.start, s.end)), len(text)]
+        left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+        assert (str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans) == (doc_id, len(text), len(text) - len(left), len(r.removed))
+        assert r.kept_sha256 == hashlib.sha256(left).hexdigest()
+    assert sum(r.n_spans for r in found) > 3
