@@ -26,20 +26,24 @@ IDS = ["partition", "offset"]
 
 
 def decode(messages: DataFrame, chunk_size: int = schema.CHUNK_SIZE,
-           carry: tuple[str, ...] = ()) -> DataFrame:
+           carry: tuple[str, ...] = (), filtered: bool = False, time_text: bool = False) -> DataFrame:
     """Parse every payload into the 28 typed fields, with its batch and a corrupt flag.
 
-    ``carry`` names message columns (such as ``timestamp`` or ``value``) to keep.
+    ``carry`` names message columns (such as ``timestamp`` or ``value``) to keep. With
+    ``filtered`` the parsed payload is a generated row: filters on the result then use it as it
+    is, where Spark would else parse again for each of them. ``time_text`` keeps the update time
+    as it was sent in a column of that name.
     """
     text = messages.select("partition", "offset", *carry,
                            codec.payload_text(F.col("value")).alias("_text"))
-    parsed = text.withColumn("_parsed", codec.parse_payload(F.col("_text")))
+    payload = codec.parse_payload(F.col("_text"))
+    parsed = text.select("*", (F.explode(F.array(payload)) if filtered else payload).alias("_parsed"))
     text_col, parsed_col = F.col("_text"), F.col("_parsed")
     quoted = codec.quoted_special_fields(text_col, parsed_col)
     fields = codec.decoded_fields(text_col, parsed_col, quoted)
     typed = parsed.select(
         "partition", "offset", F.expr(f"offset div {int(chunk_size)}").alias("batch_id"), *carry,
-        *[fields[f].alias(f) for f in schema.READING_FIELDS],
+        *[fields[f].alias(f) for f in schema.READING_FIELDS], *[fields[schema.TIME].alias("time_text")] * time_text,
         codec.is_corrupt(text_col, parsed_col, quoted).alias("corrupt"))
     return typed.withColumn(schema.TIME, codec.parse_time(F.col(schema.TIME)))
 
@@ -192,7 +196,7 @@ def global_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One reading per station and update minute over the whole stream."""
     pin_utc(spark)
     messages = read_table(spark, folder, MESSAGES).withColumn("digest", F.sha2("value", 256))
-    d = decode(messages, carry=("timestamp", "digest"))
+    d = decode(messages, carry=("timestamp", "digest"), filtered=True)
     keyed = d.filter(F.col(schema.NAME).isNotNull() & F.col(schema.TIME).isNotNull())
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (keyed.groupBy(schema.NAME, schema.TIME)

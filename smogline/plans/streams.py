@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from smogline.session import pin_utc, run_dir
 from smogline.sources.tables import MESSAGES, STREAM_OFFSETS, read_table
 from smogline.streaming import consumer as C
+from smogline.streaming.alerts import AlertFollower, current_alerts
 
 #: Files of the message table taken into one micro-batch.
 FILES_PER_TRIGGER = 1000
@@ -21,12 +21,12 @@ CLEANED_OUTPUT = ["partition", "offset", "last_updated_datetime", "station_name"
                   "pm2", "pm10", "no2", "so2", "co", "temperature", "humidity", "air_pressure", "air_index"]
 
 
-def _consume(spark: SparkSession, folder: str, job: str, aggregates: bool = False) -> C.Tables:
+def _consume(spark: SparkSession, folder: str, job: str, aggregates: bool = False, **options) -> C.Tables:
     pin_utc(spark)
     tables = C.Tables(run_dir(spark, job))
     # as a pattern, the table may be one file or a folder of many
     stream = C.message_stream(spark, f"{folder}/{MESSAGES}.parque[t]", FILES_PER_TRIGGER)
-    C.run_consumer(spark, stream, tables, aggregates=aggregates)
+    C.run_consumer(spark, stream, tables, aggregates=aggregates, **options)
     return tables
 
 
@@ -56,6 +56,12 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return C.read_output(spark, _consume(spark, folder, "batch_metrics"), "metrics").drop("seconds")
 
 
+def pollution_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """When each station's air index rose to the alert level, how high it went and when it cleared."""
+    tables = _consume(spark, folder, "pollution_alerts_stream", follow=AlertFollower())
+    return current_alerts(spark, tables)
+
+
 def batch_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch processing seconds and rows per second of the stream consumer."""
     tables = _consume(spark, folder, "batch_throughput")

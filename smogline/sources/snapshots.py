@@ -14,10 +14,15 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogline.sources.tables import hadoop_path, path_exists
 
 
+#: Tasks that write one day of a table, and files that it then has.
+DAY_FILES = 4
+
+
 class Part(NamedTuple):
     """A folder of ``table``, relative to the root; ``key`` says what it holds, such as a day."""
     table: str
@@ -69,4 +74,30 @@ class Snapshots:
     def read(self, table: str, parts: list[Part] | None = None) -> DataFrame:
         """The rows of ``table`` in the latest snapshot, or in the given ``parts``; its folders' names become columns."""
         folders = [os.path.join(self.root, p.folder) for p in (self.parts() if parts is None else parts) if p.table == table]
-        return self.spark.read.option("basePath", os.path.join(self.root, table)).parquet(*folders)
+        base = os.path.join(self.root, table)
+        reader = self.spark.read.option("basePath", base) if all(f.startswith(f"{base}/") for f in folders) else self.spark.read
+        return reader.parquet(*folders)
+
+    def write_days(self, rows: DataFrame, table: str, load: str, spread: str) -> list[Part]:
+        """Write ``rows`` apart by their date column ``day`` and return one part for each day that has rows.
+
+        Rows of one day are dealt to several tasks by the column ``spread``.
+        """
+        folder = f"{table}/load={load}"
+        (rows.repartition("day", F.pmod(F.xxhash64(spread), F.lit(DAY_FILES))).write.mode("overwrite")
+         .partitionBy("day").parquet(os.path.join(self.root, folder)))
+        path, fs = hadoop_path(self.spark, os.path.join(self.root, folder))
+        names = sorted(status.getPath().getName() for status in fs.listStatus(path))
+        return [Part(table, f"{folder}/{name}", name) for name in names if name.startswith("day=")]
+
+    def read_days(self, table: str, parts: list[Part], days: set[str] | None, columns: str) -> DataFrame:
+        """The rows of ``table`` on the given days (``day=...``), or on all, with their ``day``; maybe none."""
+        wanted = [p for p in parts if p.table == table and (days is None or p.key in days)]
+        if not wanted:
+            return self.spark.createDataFrame([], f"{columns}, day date")
+        return self.read(table, wanted).drop("load")
+
+
+def replace_days(parts: list[Part], table: str, days: set[str], new: list[Part]) -> list[Part]:
+    """``parts`` with those of ``table`` on the given days exchanged for ``new``."""
+    return [p for p in parts if p.table != table or p.key not in days] + new

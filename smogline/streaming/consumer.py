@@ -130,7 +130,7 @@ class ReadingConsumer:
         self.on_invalid = on_invalid
         self.merge_every = merge_every
         self.reordered = reordered
-        #: Called with the number of a written micro-batch; returns the folders of further tables.
+        #: Called with the number of a written micro-batch; returns all folders of its snapshot, with those of further tables.
         self.follow = follow
         self.snapshots = Snapshots(spark, tables.root)
         self.last = self.snapshots.latest()
@@ -174,7 +174,7 @@ class ReadingConsumer:
             finally:
                 tagged.unpersist()
             if self.follow:
-                self.parts += self.follow(self, epoch)
+                self.parts = self.follow(self, epoch)
             self._merge(epoch)
             if not self.snapshots.publish(epoch, self.parts):
                 raise RuntimeError(f"another consumer has published micro-batch {epoch} of {self.tables.root}")

@@ -21,7 +21,7 @@ def test_csv_columns_matched_by_header_per_file(spark, tmp_path):
     row = {f: "2" for f in fields}
     row.update(NAME='"North, Gate "', LASTUPDATEDATETIME="", HUMIDITY=" 12.5 ", SOUND="NA")
     b = tmp_path / "b.csv"
-    b.write_text(",".join(rev) + "\n" + ",".join(row[f] for f in rev) + "\n" + ",".join(row[f] for f in rev) + "\n")
+    b.write_text("\ufeff" + ",".join(rev) + "\n" + ",".join(row[f] for f in rev) + "\n" + ",".join(row[f] for f in rev) + "\n")
     got = {(os.path.basename(r.file_name), r.row_no): r for r in read_landing_files(spark, str(tmp_path)).collect()}
     assert set(got) == {("a.csv", 0), ("b.csv", 0), ("b.csv", 1)}
     assert got[("a.csv", 0)].NAME == "Depot" and got[("a.csv", 0)].PM2_MAX == "1.5"

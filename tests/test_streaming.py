@@ -1,12 +1,16 @@
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
 
+from smogline.operators import alerts as A
+from smogline.operators.stations import station_key
 from smogline.plans import messages as M
 from smogline.plans import streams as S
 from smogline.streaming import consumer as C
+from smogline.streaming.alerts import AlertFollower, current_alerts
 from tests.conftest import data_dir
 
 
@@ -44,13 +48,12 @@ def test_retried_epoch_replaces_its_rows(spark):
     messages = spark.read.parquet(f"{folder}/reading_messages.parquet")
     tables = C.Tables(tempfile.mkdtemp(prefix="consumer-"))
     consumer = C.ReadingConsumer(spark, tables)
-    follow = iter([RuntimeError("stopped after both writes"), []])
+    stops = [RuntimeError("stopped after both writes")]
 
-    def stop_once(*_):
-        result = next(follow)
-        if isinstance(result, Exception):
-            raise result
-        return result
+    def stop_once(running, epoch):
+        if stops:
+            raise stops.pop()
+        return running.parts
 
     consumer.follow = stop_once
     with pytest.raises(RuntimeError, match="stopped"):
@@ -197,3 +200,55 @@ def test_metrics_equal_the_batch_job(spark):
     got = S.batch_metrics(spark, folder)
     plain = M.batch_metrics(spark, folder)
     assert got.columns == plain.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def plain_alerts(rows, level):
+    """Alerts by walking through each station's readings in time order."""
+    stations = {}
+    for name, at, index in rows:
+        best = stations.setdefault(name.strip().upper(), {})
+        best[at] = max(index, best.get(at, index))
+    out = []
+    for station, readings in stations.items():
+        run = None
+        for at, index in sorted(readings.items()):
+            if index >= level:
+                run = run or [station, at, at, None, 0, index]
+                run[2], run[4], run[5] = at, run[4] + 1, max(run[5], index)
+            elif run:
+                out.append((*run[:3], at, *run[4:]))
+                run = None
+        out += [tuple(run)] if run else []
+    return sorted(out, key=str)
+
+
+def test_alerts_follow_late_readings_across_restarts(spark):
+    # the table's readings by offset, so that those with old update times come late
+    messages = spark.read.parquet(f"{data_dir('sf0.001')}/reading_messages.parquet").persist()
+    tables, level, reported = C.Tables(tempfile.mkdtemp(prefix="alerts-")), 110, {}
+    for epoch, (a, b) in enumerate([(150, 300), (0, 150), (300, 10**9)]):
+        C.ReadingConsumer(spark, tables, aggregates=False, follow=AlertFollower(level)).process(
+            messages.filter(f"offset >= {a} and offset < {b}"), epoch)
+        stored = C.read_output(spark, tables, "cleaned").select("station_name", "last_updated_datetime", "air_index").collect()
+        expected = plain_alerts(map(tuple, stored), level)
+        assert sorted(map(tuple, current_alerts(spark, tables).collect()), key=str) == expected and expected
+        # the reports alone lead to the same alerts
+        for change, *alert in spark.read.parquet(tables.path(f"alert_reports/load_id={epoch}")).collect():
+            if change == "withdrawn":
+                del reported[tuple(alert[:2])]
+            else:
+                assert (tuple(alert[:2]) in reported) == (change == "changed")
+                reported[tuple(alert[:2])] = tuple(alert)
+        assert sorted(reported.values(), key=str) == expected
+
+
+def test_alert_split_and_joined_by_late_readings(spark):
+    def at(minute):
+        return dt.datetime(2026, 1, 1, 23, 50) + dt.timedelta(minutes=minute)
+
+    rows = [("A", at(i), 120) for i in (0, 5, 15)] + [(" a ", at(20), 90), ("B", at(1), 100)]
+    steps = [(rows, 2), (rows + [("A", at(7), 50)], 3), (rows + [("A", at(7), 50), ("A", at(7), 130)], 2)]
+    for given, alerts in steps:
+        df = spark.createDataFrame(given, "name string, at timestamp, air_index int").withColumn("station", station_key("name")).drop("name")
+        found = A.alerts(A.stretches(A.highest(df), 100)).collect()
+        assert len(found) == alerts and sorted(map(tuple, found), key=str) == plain_alerts(given, 100)
