@@ -54,22 +54,22 @@ def is_valid_measure(c: Column) -> Column:
 
 
 def exact_mean(values: Column, window=None) -> Column:
-    """Aggregate: mean of the given column (nulls skipped), summed exactly in decimal.
+    """Aggregate: mean of the given finite values (nulls skipped), whatever order they arrive in.
 
-    The decimal sum does not depend on the order rows arrive in, so the mean is the
-    same whatever the partitioning. Values too large for decimal(38, 9) fall back to a
-    double mean. With ``window`` every aggregate is taken over that window instead of a
-    group.
+    Values of up to 9 decimals are summed exactly, as decimals. Finer or huge ones, which
+    readings hardly have, are collected and added in order of size, so groups must be small, such as
+    batches. With ``window`` every aggregate is taken over that window instead of a group.
     """
     def agg(c: Column) -> Column:
         return c if window is None else c.over(window)
 
-    dec = values.try_cast(T.DecimalType(38, 9))
     n = agg(F.count(values))
-    exact = agg(F.try_sum(dec))
-    return (F.when(n == 0, F.lit(None).cast("double"))
-            .when((agg(F.count(dec)) == n) & exact.isNotNull(), exact.cast("double") / n)
-            .otherwise(agg(F.sum(values)) / n))
+    dec = F.when(F.abs(values) < 1e20, values.try_cast(T.DecimalType(38, 9)))
+    plain = F.coalesce(dec.cast("double") == values, F.lit(False))
+    rest = agg(F.collect_list(F.when(~plain, values)))
+    total = F.coalesce(agg(F.sum(F.when(plain, dec))).cast("double"), F.lit(0.0))
+    # each part is divided by itself, because the sum of huge values may have no double
+    return F.when(n > 0, F.aggregate(F.array_sort(rest), total / n, lambda mean, value: mean + value / n))
 
 
 def nonzero_mean(c: Column, window=None) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.operators.history import STATION, TS, decimal_mean
+from smogline.operators.stations import station_key
 from smogline.sources.sinks import stored
 
 POLLUTANTS = ("pm2", "pm10", "no2", "so2", "co")
@@ -56,6 +57,31 @@ def next_hour_forecast(history: DataFrame, half_life_hours: float = 6.0) -> Data
                          "level", "profile")
 
 
+def index_backtest(history: DataFrame, test_days: int = 30) -> DataFrame:
+    """Predict each station's daily air index from the days before, over the last ``test_days`` dates.
+
+    A prediction is the station's mean so far, moved towards its last day index. How far is learned
+    anew for each day from running sums over all stations: how much of a day's distance from the mean was left
+    on the next one, on all earlier days. No row of the day itself or later takes part.
+    """
+    daily = (history.filter(F.col("air_index").isNotNull()).groupBy(station_key(STATION).alias("station"), F.to_date(TS).alias("day"))
+             .agg(decimal_mean(F.col("air_index")).alias("actual")))
+    w = Window.partitionBy("station").orderBy("day")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    known = stored(daily.select("*", F.lag("actual").over(w).alias("baseline"), F.avg("actual").over(before).alias("mean"))
+                   .filter("baseline is not null"), "index-backtest")
+    distance = F.col("baseline") - F.col("mean")
+    # decimals, so that the sums do not depend on the order of the rows
+    sums = known.groupBy("day").agg(F.sum((distance * (F.col("actual") - F.col("mean"))).cast("decimal(28,6)")).alias("left"),
+                                    F.sum((distance * distance).cast("decimal(28,6)")).alias("whole"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row per date
+    share = F.sum("left").over(earlier).cast("double") / F.nullif(F.sum("whole").over(earlier).cast("double"), F.lit(0.0))
+    learned = sums.select("day", F.least(F.greatest(F.coalesce(share, F.lit(1.0)), F.lit(0.0)), F.lit(1.0)).alias("share"))
+    last = history.agg(F.max(F.to_date(TS))).scalar()
+    return (known.filter(F.col("day") > F.date_sub(last, test_days)).join(learned, "day")
+            .select("station", "day", "actual", "baseline", (F.col("mean") + F.col("share") * distance).alias("predicted")))
+
+
 def anomaly_scores(history: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Robust z-score of each stored reading's pollutants against its station's history.
 

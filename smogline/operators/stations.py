@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline import schema
+from smogline.functions.numeric import to_decimal
 from smogline.operators.history import STATION, TS, decimal_mean
+from smogline.sources.sinks import stored
 
 MINUTES_A_DAY = 1440
 EARTH_KM = 6371.0
@@ -33,6 +35,29 @@ def most_frequent(counted: DataFrame, *values: str) -> DataFrame:
     return totals.groupBy("station").agg(best).select("station", *[f"best.{v}" for v in values])
 
 
+def directory(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per station over ``sources``, which have ``name``, ``latitude``, ``longitude`` and ``at``.
+
+    A station goes by its most frequent spelling and position; ``sources`` names the columns that count
+    its rows. Rows are counted by name and position first, so a station with most rows is no burden.
+    """
+    position = [to_decimal(F.col(c).cast("double"), 10, 7).alias(c) for c in ("latitude", "longitude")]
+    counted = None
+    for source, rows in sources.items():
+        named = rows.filter(F.col("name").isNotNull() & (F.char_length("name") <= schema.MAX_NAME_LENGTH))
+        part = named.select("name", *position, "at").groupBy("name", "latitude", "longitude").agg(
+            F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")).withColumn("source", F.lit(source))
+        counted = part if counted is None else counted.unionByName(part)
+    counted = stored(counted.withColumn("station", station_key("name")), "station-directory")
+    names = most_frequent(counted.withColumn("station_name", stripped_name("name")), "station_name")
+    places = most_frequent(counted.filter("latitude is not null and longitude is not null"), "latitude", "longitude")
+    rows = [F.sum(F.when(F.col("source") == s, F.col("n")).otherwise(0)).alias(s) for s in sources]
+    totals = counted.groupBy("station").agg(F.count_distinct("name").alias("spellings"), *rows,
+                                            F.min("first").alias("first_update"), F.max("last").alias("last_update"))
+    return totals.join(names, "station").join(places, "station", "left").select(
+        "station_name", "spellings", "latitude", "longitude", *sources, "first_update", "last_update")
+
+
 def uptime_daily(history: DataFrame) -> DataFrame:
     """Share of each day's minutes with a reading, from a station's first day to the network's last."""
     days = (history.filter(F.col(TS).isNotNull() & F.col(STATION).isNotNull())

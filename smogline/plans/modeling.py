@@ -27,3 +27,8 @@ def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def station_pollution_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Stations grouped by position and typical pollution levels."""
     return Mo.pollution_clusters(_history(spark, folder))
+
+
+def index_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each station's next daily air index could have been predicted on past days."""
+    return Mo.index_backtest(_history(spark, folder))

@@ -66,3 +66,11 @@ def test_nonzero_mean_skips_zero_null_and_infinite(spark):
     assert abs(got - (1.0 + 2.005 - 3.0) / 3) < 1e-12
     empty = spark.createDataFrame([(0.0,), (None,)], "v double")
     assert empty.agg(numeric.nonzero_mean(F.col("v")).alias("m")).first().m == 0.0
+
+
+def test_means_of_very_small_and_huge_values(spark):
+    for values, mean in [([1e-11, 3e-11], 2e-11), ([1e308, 1e308], 1e308), ([1e25, 1.5, -1e25], 0.5), ([0.1234567890123], 0.1234567890123)]:
+        for order in (values, values[::-1]):
+            df = spark.createDataFrame([(v,) for v in order], "v double").coalesce(1)
+            got = df.agg(numeric.nonzero_mean(F.col("v")).alias("m")).first().m
+            assert abs(got - mean) <= 1e-15 * max(map(abs, values))
