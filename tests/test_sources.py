@@ -1,6 +1,9 @@
+import csv
 import json
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from smogline import schema
@@ -42,6 +45,29 @@ def test_wide_landing_files_with_line_breaks_in_quotes(spark, tmp_path):
     assert short.row_no == 1 and short[fields[40]] == "x" and short[fields[-1]] == ""
 
 
+@pytest.mark.parametrize("block, count", [(7, 12), (500, 200), (1 << 20, 200)])
+def test_large_files_are_read_in_blocks(spark, tmp_path, block, count):
+    # Made-up files whose quoted cells hold commas, quotes and line breaks; Python's own reader is the judge.
+    rng = random.Random(block)
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        rows = [["".join(rng.choices('xy ,"\n', k=rng.randrange(8))) for _ in range(3)] for _ in range(count)]
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as out:
+            csv.writer(out, lineterminator=end).writerows([rng.sample("ABC", 3), *rows])
+    expected = {}
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, newline="", encoding="utf-8-sig") as source:
+            expected |= {(name, i): row for i, row in enumerate(csv.DictReader(source))}
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(block))
+    try:
+        rows = read_landing_files(spark, str(tmp_path), ("A", "B", "C")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(rows) == 2 * count
+    assert {(os.path.basename(r.file_name), r.row_no): {f: r[f] for f in "ABC"} for r in rows} == expected
+
+
 def test_replayed_messages_decode_to_scanned_cells(spark):
     folder = data_dir("odd")
     files = spark.read.parquet(f"{folder}/reading_files.parquet")
