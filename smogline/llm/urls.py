@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm.common import stored, table
+from smogline.llm.common import broadcast_if_small, stored, table
 
 #: Given rules: host and path prefix, and what happens to pages under it.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -49,16 +49,24 @@ def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence:
     ``labelled`` has ``url`` and ``bad``. Rows with nulls are left out. A rule is pruned when
     a part of it is already a rule with at least its confidence.
     """
-    items = stored(labelled.filter("url is not null and bad is not null")
-             .select(url_tokens(host("url"), path("url")).alias("tokens"), "bad")
-             .select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")), "urls")
+    pages = stored(labelled.filter("url is not null and bad is not null")
+                   .select(F.monotonically_increasing_id().alias("page"), url_tokens(host("url"), path("url")).alias("tokens"), "bad"), "urls")
+    tokens = pages.select("page", "bad", F.explode("tokens").alias("token"))
+    # tokens that stand on the same pages are one item, or FP-growth would list all their combinations
+    items = (tokens.groupBy("token").agg(F.count_if("bad").alias("bad_pages"), F.bit_xor(F.xxhash64("page")).alias("on"),
+                                         F.bit_xor(F.xxhash64(F.lit(1), "page")).alias("on2"), F.count("*").alias("n"))
+             .filter(F.col("bad_pages") >= min_pages).groupBy("n", "on", "on2").agg(F.array_sort(F.collect_list("token")).alias("item")))
+    items = broadcast_if_small(stored(items.select("item", F.explode("item").alias("token")), "urls"))
+    label = F.array(F.lit(BAD))
+    baskets = stored(tokens.join(items, "token").groupBy("page", "bad").agg(F.collect_set("item").alias("items"))
+                     .select(F.when(F.col("bad"), F.array_append("items", label)).otherwise(F.col("items")).alias("items")), "urls")
     # half a page less, so that rounding the share up gives min_pages again
-    support = min(1.0, (min_pages - 0.5) / max(1, items.count()))
-    frequent = stored(FPGrowth(itemsCol="items", minSupport=support).fit(items).freqItemsets
+    support = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
+    frequent = stored(FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
                       .filter(F.size("items") <= MAX_TOKENS + 1)
                       .select(F.array_sort("items").alias("items"), "freq"), "urls")
-    bad = frequent.filter(F.array_contains("items", BAD)).select(
-        F.array_remove("items", BAD).alias("items"), F.col("freq").alias("bad_pages"))
+    bad = frequent.filter(F.array_contains("items", label)).select(
+        F.array_remove("items", label).alias("items"), F.col("freq").alias("bad_pages"))
     rules = (bad.join(frequent, "items").filter(F.size("items") > 0)
              .select(F.col("items").alias("tokens"), (F.col("bad_pages") / (F.col("freq") + UNSEEN_GOOD)).alias("confidence"))
              .filter(F.col("confidence") >= min_confidence))
@@ -70,7 +78,11 @@ def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence:
     implied = (rules.select("tokens", "confidence", F.explode(parts(F.col("tokens"))).alias("part"))
                .filter((F.size("part") > 0) & (F.size("part") < F.size("tokens"))).join(general, "part")
                .filter("part_confidence >= confidence").select("tokens").distinct())
-    return rules.join(implied, "tokens", "left_anti").select(F.xxhash64("tokens").alias("rule_id"), "tokens", "confidence")
+    # one rule for each choice of a token from every item
+    choices = F.aggregate("tokens", F.array(F.array().cast("array<string>")), lambda chosen, item: F.flatten(
+        F.transform(chosen, lambda c: F.transform(item, lambda t: F.array_append(c, t)))))
+    return (rules.join(implied, "tokens", "left_anti").select(F.explode(choices).alias("tokens"), "confidence")
+            .select(F.xxhash64("tokens").alias("rule_id"), "tokens", "confidence"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
