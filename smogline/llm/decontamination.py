@@ -1,6 +1,7 @@
 """Benchmark decontamination: find documents that repeat test items.
 
-Windows of a document, as long as the item they may hold, are fingerprinted with SimHash.
+Only documents that have one of an item's rarest shingles can hold it, so common shingles open no search.
+Their windows, as long as the item they may hold, are fingerprinted with SimHash.
 Windows and items that share a block of fingerprint bits are compared: all pairs within
 the chosen radius share one. Close pairs are then checked by exact weighted shingle
 similarity. Everything runs as Spark SQL expressions.
@@ -8,7 +9,7 @@ similarity. Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogline.llm.common import broadcast_if_small, stored, table, text_key
@@ -61,15 +62,22 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, similarity: float
     items = stored(benchmark.select(F.xxhash64("text").alias("item"), shingle_hashes("text", shingle_words).alias("hs"))
                    .filter("hs is not null").dropDuplicates(["item"])
                    .select("item", F.size("hs").alias("length"), F.posexplode("hs").alias("at", "hash")), "decontamination")
-    # where in an item of which length a shingle stands
-    places = broadcast_if_small(items.select("hash", "at", "length").distinct())
     texts = docs.select(*text_key("text"), shingle_hashes("text", shingle_words).alias("hs"))
-    hits = (texts.select("_k1", "_k2", F.posexplode("hs").alias("pos", "hash")).join(places, "hash")
-            .select("_k1", "_k2", (F.col("pos") - F.col("at")).alias("start"), "length").distinct())
-    hits = stored(hits, "decontamination")
-
-    found = broadcast_if_small(hits.groupBy("_k1", "_k2").agg(F.collect_set(F.struct("start", "length")).alias("windows")),
-                               hits.count())
+    hits = stored(texts.select("_k1", "_k2", F.posexplode("hs").alias("pos", "hash"))
+                  .join(broadcast_if_small(stored(items.select("hash").distinct(), "decontamination")), "hash"), "decontamination")
+    # a similar window lacks at most this many of an item's shingles, so it has one of the rarest ones beyond them
+    may_lack = F.floor((1 - similarity) * F.col("length") + 1e-6)
+    rarest_first = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "hash", "at")
+    rare = (items.join(hits.groupBy("hash").agg(F.count("*").alias("n")), "hash", "left")
+            .withColumn("rank", F.row_number().over(rarest_first)).filter(F.col("rank") <= may_lack + 1).select("item", "hash").distinct())
+    candidates = stored(hits.join(broadcast_if_small(stored(rare, "decontamination")), "hash").select("_k1", "_k2", "item").distinct(),
+                        "decontamination")
+    starts = stored(hits.join(broadcast_if_small(items), "hash")
+                    .join(broadcast_if_small(candidates), ["_k1", "_k2", "item"], "left_semi")
+                    .select("_k1", "_k2", (F.col("pos") - F.col("at")).alias("start"), "length").distinct(), "decontamination")
+
+    found = broadcast_if_small(starts.groupBy("_k1", "_k2").agg(F.collect_set(F.struct("start", "length")).alias("windows")),
+                               starts.count())
     windows = stored(
         docs.select(*text_key("text"), "text").join(found, ["_k1", "_k2"]).dropDuplicates(["_k1", "_k2"])
         .select("_k1", "_k2", "windows", shingle_hashes("text", shingle_words).alias("hs"))
