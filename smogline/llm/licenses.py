@@ -44,6 +44,21 @@ TEMPLATES = (
     Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", ("cc by nc 4 0",)),
     Template("cc-by-4.0", "licensed under cc by 4 0", ("cc by 4 0",)),
     Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", ("cc by sa 4 0",)),
+    Template("apache-2.0", "apache license 2 0", ("apache license 2 0",)),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+             "is hereby granted", ("permission to use copy modify and or distribute this software for any purpose",)),
+    Template("cc0-1.0", "cc0 1 0 universal", ("cc0 1 0",)),
+    *(Template(f"{short}-{version}.0", f"under the terms of the {notice}", (notice,))
+      for short, name, version in (("gpl", "general", 2), ("gpl", "general", 3), ("lgpl", "lesser general", 3), ("agpl", "affero general", 3))
+      for notice in (f"gnu {name} public license as published by the free software foundation either version {version} of the license",)),
+    *(Template(f"cc-{short}-4.0", f"creative commons {name} 4 0", (f"creative commons {name} 4 0",))
+      for short, long in (("by", "attribution"), ("by-sa", "attribution sharealike"), ("by-nc", "attribution noncommercial"))
+      for name in (long, f"{long} international", f"{long} license")),
+    # one-line identifiers at the top of source files
+    *(Template(label, f"spdx license identifier {name}", (f"spdx license identifier {name}",))
+      for label, name in (("apache-2.0", "apache 2 0"), ("mit", "mit"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("isc", "isc"),
+                          ("gpl-2.0", "gpl 2 0"), ("gpl-3.0", "gpl 3 0"), ("lgpl-3.0", "lgpl 3 0"), ("agpl-3.0", "agpl 3 0"),
+                          ("mpl-2.0", "mpl 2 0"), ("cc0-1.0", "cc0 1 0"), ("cc-by-4.0", "cc by 4 0"))),
 )
 #: Rarest mandatory words of each notice that are looked up, and how many must agree on its place.
 RARE_WORDS, AGREEING = 4, 2

@@ -1,6 +1,7 @@
 """The corpus operators against plain versions of what they compute, on small texts made up here."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -116,6 +117,37 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     assert decontamination.without_benchmark(empty, bench).count() == 0
 
 
+def test_leaks_equal_brute_force(spark):
+    # made-up test items that begin alike, and copies of them with every k-th word replaced
+    start = prose(300, 12)
+    items = {i: f"{start} {prose(301 + i, 30 + 9 * i)}" for i in range(8)}
+    texts = {}
+    for i, item in items.items():
+        for k in (25, 40, 60):
+            words = [f"new{j}" if j % k == k - 1 else w for j, w in enumerate(item.split())]
+            texts[100 * i + k] = f"{prose(400 + i, 35)} {start} {prose(k, 5)} {' '.join(words)} {prose(500 + k, 20)}"
+
+    def shingles(text: str) -> list[tuple[str, ...]]:
+        words = re.findall(r"\w+", text.lower())
+        return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+    expected = {}
+    for d, text in texts.items():
+        there = shingles(text)
+        for i, item in items.items():
+            wanted = shingles(item)
+            for at in range(1 - len(wanted), len(there)):
+                window = there[max(0, at):at + len(wanted)]
+                both = (Counter(window) & Counter(wanted)).total()
+                score = both / (len(window) + len(wanted) - both)
+                if score >= 0.8:
+                    expected[d, i] = max(score, expected.get((d, i), 0))
+    assert 8 <= len(expected) < 24
+    found = decontamination.contaminated_documents(spark.createDataFrame([*texts.items()], "doc_id bigint, text string"),
+                                                   spark.createDataFrame([*items.items()], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(expected)
+
+
 def test_packing_places_every_token_once(spark, docs, empty):
     vocabulary = tokens.vocabulary(tokens.WORD_VOCABULARY)
     plain = Tokenizer.from_str(vocabulary)
@@ -197,6 +229,18 @@ def test_licence_is_found_by_its_mandatory_phrase_alone():
             assert t.label in licenses.scan(f"See: {t.required[0]}.".encode(), index)[5].split(",")
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+     "Software Foundation, either version 3 of the License, or (at your option) any later version.", "gpl,gpl-3.0"),
+    ("Creative Commons Attribution 4.0 International", "cc-by-4.0"), ("Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa-4.0"),
+    ("Apache License 2.0", "apache-2.0"), ("# SPDX-License-Identifier: BSD-3-Clause", "bsd"), ("CC0 1.0 Universal", "cc0-1.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "isc"),
+    ("Published by the general public, who need no license for version 3 of the attribution rules.", "")])
+def test_standard_notices(notice, label):
+    even = dict.fromkeys((w for t in (*licenses.PHRASES, *(t.text for t in licenses.TEMPLATES)) for w in t.encode().split()), 1.0)
+    assert licenses.scan(notice.encode(), licenses.Index(even))[5] == label
+
+
 def test_repeated_lines_keep_their_first_place(spark, docs, empty):
     found = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     texts = dict(TEXTS)
@@ -277,6 +321,24 @@ def test_the_same_pages_give_the_same_url_rule_at_every_size(spark):
         assert {tuple(r.tokens) for r in rules} == {("h:bad",), ("p:buy",)}
 
 
+def test_url_rules_equal_all_combinations(spark):
+    rng = random.Random(5)
+    seen = [("http://site/" + "/".join(rng.sample(["buy", "now", "cheap", "pills", "news", "blog"], 4)), rng.random() < 0.5) for _ in range(60)]
+    # three bad pages share forty words, half of them with a good page
+    words = [a + b for a in "abcdefgh" for b in "vwxyz"]
+    seen += [("http://site/" + "/".join(words), True)] * 3 + [("http://site/" + "/".join(words[:20]), False)]
+    pages = [({"h:site", *("p:" + w for w in url.split("/")[3:])}, bad) for url, bad in seen]
+    scores = {}
+    for combination in {c for tokens, bad in pages if bad for n in (1, 2, 3) for c in itertools.combinations(sorted(tokens), n)}:
+        on = [bad for tokens, bad in pages if tokens.issuperset(combination)]
+        if sum(on) >= 3 and sum(on) / (len(on) + 2) >= 0.6:
+            scores[combination] = sum(on) / (len(on) + 2)
+    expected = {c for c in scores if not any(scores.get(part, 0) >= scores[c] for n in (1, 2) if n < len(c)
+                                             for part in itertools.combinations(c, n))}
+    found = urls.mine_rules(spark.createDataFrame(seen, "url string, bad boolean")).collect()
+    assert len(found) == len(expected) and {tuple(sorted(r.tokens)) for r in found} == expected
+
+
 def test_pipeline(spark):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, data_dir("sf0.001"))
