@@ -81,12 +81,22 @@ def repaired(history: DataFrame) -> DataFrame:
     return rows.join(names, "station").select(TS, F.col("name").alias(STATION), "kept.*", "copies", "versions")
 
 
-def _distance_km(a: str, b: str) -> Column:
+def distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between the positions of the aliased tables ``a`` and ``b``."""
     lat_a, lon_a, lat_b, lon_b = (F.radians(f"{t}.{c}") for t in (a, b) for c in ("latitude", "longitude"))
     h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def cubes(km: float) -> list[Column]:
+    """Numbers of the cube of ``km`` edge that holds ``latitude``, ``longitude`` on the globe.
+
+    Positions up to ``km`` apart are in the same or in touching cubes.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return [F.floor(v * EARTH_KM / km) for v in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
 def neighbour_bias(history: DataFrame, km: float = 5.0) -> DataFrame:
     """Per station and month, its fine dust against that of the stations within ``km`` on the same days.
 
@@ -96,14 +106,12 @@ def neighbour_bias(history: DataFrame, km: float = 5.0) -> DataFrame:
     daily = (history.filter(F.col("pm2").isNotNull())
              .groupBy(station_key(STATION).alias("station"), F.to_date(TS).alias("day"))
              .agg(*[decimal_mean(F.col(c)).alias(c) for c in ("pm2", "latitude", "longitude")]))
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    cubes = [F.floor(v * EARTH_KM / km) for v in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
-    own = daily.withColumns(dict(zip("xyz", cubes)))
+    own = daily.withColumns(dict(zip("xyz", cubes(km))))
     near = own
     for axis in "xyz":
         near = near.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
     days = (own.alias("a").join(near.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("day", "x", "y", "z")])
-            .filter((F.col("a.station") != F.col("b.station")) & (_distance_km("a", "b") <= km))
+            .filter((F.col("a.station") != F.col("b.station")) & (distance_km("a", "b") <= km))
             .groupBy("a.station", "a.day").agg(F.first("a.pm2").alias("own"), F.avg("b.pm2").alias("others"),
                                                F.collect_set("b.station").alias("names")))
     return (days.groupBy("station", F.trunc("day", "month").alias("month"))

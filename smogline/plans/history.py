@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.operators import history as H
-from smogline.operators import stations
+from smogline.operators import regions, stations
 from smogline.session import pin_utc
 from smogline.sources.tables import HISTORY, read_table
 
@@ -95,6 +95,16 @@ def sensor_neighbour_bias(spark: SparkSession, folder: str) -> DataFrame:
     return stations.neighbour_bias(_history(spark, folder))
 
 
+def pollution_map_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's fine dust on an even grid, estimated from the stations around each cell."""
+    return regions.pollution_map(_history(spark, folder))
+
+
+def regional_pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """High pollution that spread over neighbouring stations and successive days."""
+    return regions.episodes(_history(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over a view named cleaned_history.
 # Times are returned as UTC timestamps without zone.
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogline.operators import gaps
 from smogline.operators import modeling as Mo
+from smogline.plans import messages as M
 from smogline.session import pin_utc
-from smogline.sources.tables import HISTORY, read_table
+from smogline.sources.tables import HISTORY, MESSAGES, read_table
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +34,9 @@ def station_pollution_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def index_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each station's next daily air index could have been predicted on past days."""
     return Mo.index_backtest(_history(spark, folder))
+
+
+def learned_gap_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing pollutant and temperature midpoints estimated from the side of the pair that arrived."""
+    pin_utc(spark)
+    return gaps.estimates(M.deduplicate(M.decode(read_table(spark, folder, MESSAGES))), M.SCOPE)
