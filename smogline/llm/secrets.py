@@ -1,6 +1,7 @@
 """Secret scan: find credentials in texts and sort out look-alikes with a random forest.
 
-Long unbroken strings are candidates. The forest judges each by its length, its character
+Long unbroken strings are candidates, and so is whatever is assigned to a credential's name or
+stands as the password in a URL, whatever its characters. The forest judges each by its length, its character
 transitions, how much of it ordinary words cover, the path it stands under and the words
 before it. It is trained on labelled findings: reviewed ones where a team has them,
 otherwise those that strict rules can label without doubt.
@@ -8,6 +9,7 @@ otherwise those that strict rules can label without doubt.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter
@@ -24,7 +26,12 @@ from smogline.llm.common import broadcast_if_small, in_slices, limit_batches, ma
 
 #: A string that could be a credential: 16 or more characters of the usual encodings. It may follow an equals sign.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}={0,2}(?![A-Za-z0-9+/_=\-])")
-CREDENTIAL_WORD = re.compile(r"(?i)(?:api|auth|access|private)?[_\-]?(?:key|token|secret|passw(?:or)?d|pwd|credentials?)\b")
+#: What names a credential before a sign of assignment, and the eight or more characters assigned to it.
+NAME = re.compile(r"""(?:key|token|secret|passw(?:or)?d|pwd|credentials?)["']?\s*$""", re.I)
+VALUE = re.compile(r"""\s{0,8}["']?([^\s"'<>,;&]{7,}[^\s"'<>,;&.)])""")
+#: The password in ``scheme://user:password@host``.
+URL_PASSWORD = re.compile(r"://[^\s:/@]{1,64}:([^\s/@]{4,})@")
+CREDENTIAL_WORD = re.compile(r"(?i)(?:api|auth|access|private)?[_\-]?(?:key|token|secret|passw(?:or)?d|pwd|credentials?)\b|://[^\s:/@]+:$")
 ASSIGNMENT = re.compile(r"""[:=]\s*["']?$""")
 PLACEHOLDER = re.compile(r"(?i)example|dummy|sample|placeholder|changeme|your[_\-]|xxxx|(.)\1{7}")
 TEST_PATH = re.compile(r"(?i)\b(?:tests?|docs?|examples?|samples?|mocks?|fixtures?)\b")
@@ -92,6 +99,28 @@ def letter_pairs(words: list[str]) -> dict[str, float]:
     return {"": math.log(1 / (2 * total))} | {p: math.log(n / total) for p, n in counts.items()}
 
 
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every value that is assigned to a credential's name."""
+    end = 0
+    for sign in re.finditer("[:=]", text):
+        at = sign.start()
+        if at >= end and NAME.search(text[max(0, at - 20):at]) and (value := VALUE.match(text, at + 1)):
+            end = value.end()
+            yield value.span(1)
+
+
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order and without overlaps; those that overlap count as one."""
+    spans: list[tuple[int, int]] = []
+    for start, end in heapq.merge(named_values(text), (m.span(1) for m in URL_PASSWORD.finditer(text)),
+                                  (m.span() for m in CANDIDATE.finditer(text))):
+        if spans and start < spans[-1][1]:
+            spans[-1] = spans[-1][0], max(end, spans[-1][1])
+        else:
+            spans.append((start, end))
+    return spans
+
+
 def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
     """Every candidate string of ``docs``: text key, ``doc_id``, ``start``, ``length`` and features.
 
@@ -103,9 +132,9 @@ def candidates(docs: DataFrame, path_column: str | None = None) -> DataFrame:
 
     def found(k1: int, k2: int, doc_id: int, path: str | None, text: str | None) -> Iterator[tuple]:
         known, pairs = shared.value
-        for m in CANDIDATE.finditer(text or ""):
-            before = text[max(0, m.start() - CONTEXT_CHARS):m.start()]
-            yield k1, k2, doc_id, m.start(), len(m[0]), *describe(m[0], before, path or "", known, pairs)
+        for start, end in candidate_spans(text or ""):
+            before = text[max(0, start - CONTEXT_CHARS):start]
+            yield k1, k2, doc_id, start, end - start, *describe(text[start:end], before, path or "", known, pairs)
 
     path = F.col(path_column).cast("string") if path_column else F.lit(None).cast("string")
     return map_rows(docs.select(*text_key("text"), "doc_id", path.alias("_path"), "text"), found,
@@ -117,11 +146,13 @@ def certain_findings(found: DataFrame) -> DataFrame:
     """Candidates that need no review, with ``label``: 1 for secrets, 0 for look-alikes.
 
     A random-looking value assigned to a credential's name is a secret. Strings made of
-    ordinary letter sequences, without digits or with a placeholder in them are not.
+    ordinary letter sequences, without digits or with a placeholder in them are not, nor are plain words
+    that follow such a name, as in "the key: patience".
     """
     random = (F.col("digits") >= 0.15) & (F.col("entropy") >= 3) & (F.col("dictionary") < 0.3)
     secret = random & (F.col("credential_word") == 1) & (F.col("assigned") == 1) & (F.col("placeholder") == 0)
-    harmless = (F.col("placeholder") == 1) | ((F.col("digits") == 0) & (F.col("assigned") == 0))
+    word = F.col("switches") * (F.col("length") - 1) < 1.5  # at most a capital first letter, or a sign at the end
+    harmless = (F.col("placeholder") == 1) | ((F.col("digits") == 0) & ((F.col("assigned") == 0) | word))
     return (found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).filter("label is not null"))
 
 

@@ -296,6 +296,20 @@ def test_secrets_after_an_equals_sign(spark):
         assert masked[i] == text.replace(hidden, "*" * len(hidden))
 
 
+def test_short_and_punctuated_credentials(spark):
+    # made-up credentials, next to words that only look assigned
+    values = ["Tr0ub4do!9x", "W0rd#2024x7Kq", "q7$Zk29!mB", "k3J9-x7Q2"]
+    forms = ["password: {}", "postgres://app:{}@db.example.org/x", 'DB_PASSWORD = "{}"', "pwd={}"]
+    assert [secrets.candidate_spans(f.format(v)) for f, v in zip(forms, values)] == [
+        [(f.index("{"), f.index("{") + len(v))] for f, v in zip(forms, values)]
+    known = [(100 + i, f"{prose(i, 10)} token = {hashlib.sha1(bytes([i])).hexdigest()} {prose(60 + i, 10)}") for i in range(20)]
+    plain = [(200 + i, f"The key: {w} and {prose(i, 10)} https://www.example.org/{w}/{w}-{w}") for i, w in enumerate(["understanding", "patience", "Perseverance"])]
+    rows = known + plain + [(i, f"{prose(20 + i, 20)} {f.format(v)} {prose(30 + i, 20)}") for i, (f, v) in enumerate(zip(forms, values))]
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(masked[i] == t for i, t in plain)
+    assert all(masked[i] == dict(rows)[i].replace(v, "*" * len(v)) for i, v in enumerate(values))
+
+
 def test_urls(spark):
     pages = spark.createDataFrame([
         (1, "http://a.example.net/en/1"), (2, "http://A.b.NET/x?u=http://q"), (3, "https://www.example.com/de/5"), (4, None),
