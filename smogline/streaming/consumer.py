@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from smogline import schema
 from smogline.operators import checks, clean
 from smogline.plans import messages as M
+from smogline.session import compiled_methods
 from smogline.sources import sinks
 from smogline.sources.snapshots import Part, Snapshots
 
@@ -268,7 +269,8 @@ def run_consumer(spark: SparkSession, stream: DataFrame, tables: Tables, aggrega
     consumer = ReadingConsumer(spark, tables, aggregates, **options)
     writer = stream.writeStream.foreachBatch(consumer).option("checkpointLocation", tables.checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
+    with compiled_methods(spark):  # the stream keeps the settings that it starts with
+        writer.start().awaitTermination()
     if consumer.last is None:  # so that there are tables to read
         consumer.process(spark.createDataFrame([], MESSAGE_SCHEMA), -1, store_empty=True)
 

@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from smogline import schema
 from smogline.functions import codec, index, numeric
 
 
@@ -23,6 +24,23 @@ def test_decimal_fit_rounds_half_up_before_checking(spark):
     assert fits(float("nan")) is False
 
 
+def test_decimal_fit_agrees_with_the_cast_at_every_limit(spark):
+    types = sorted({t for t in [*schema.RAW_DECIMALS.values(), *schema.CLEANED_DECIMALS.values()]})
+    for precision, scale in types:
+        limit = float(10 ** (precision - scale)) - 0.5 * 10.0 ** -scale
+        near = [limit]
+        for towards in (0.0, math.inf):
+            v = limit
+            for _ in range(4):
+                near.append(v := math.nextafter(v, towards))
+        df = spark.createDataFrame([(s * v,) for v in [*near, 0.0, 10.0 ** (precision - scale)] for s in (1, -1)], "v double")
+        cast = F.col("v").try_cast(f"decimal({precision},{scale})").isNotNull()
+        rows = df.select("v", numeric.fits_decimal(F.col("v"), precision, scale).alias("fits"), cast.alias("cast")).collect()
+        assert {r.fits for r in rows} == {True, False}
+        assert [r.v for r in rows if r.fits != r["cast"]] == []
+    assert one(spark, lambda c: numeric.fits_decimal(c, 5, 2), None, "double") is False
+
+
 def test_round_half_up_on_shortest_form(spark):
     def r(v, s):
         return one(spark, lambda c: numeric.round_half_up(c, s), v, "double")

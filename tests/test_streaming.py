@@ -9,6 +9,7 @@ from smogline.operators import alerts as A
 from smogline.operators.stations import station_key
 from smogline.plans import messages as M
 from smogline.plans import streams as S
+from smogline.session import METHOD_LIMIT_CONF
 from smogline.streaming import consumer as C
 from smogline.streaming.alerts import AlertFollower, current_alerts
 from tests.conftest import data_dir
@@ -92,6 +93,19 @@ def test_running_counts_match_batch(spark):
         assert counts[name].stored == n
 
 
+def test_wide_rows_are_handled_by_compiled_code(spark):
+    tables, limits = C.Tables(tempfile.mkdtemp(prefix="consumer-")), []
+
+    def note(running, epoch):
+        limits.append(int(running.snapshots.read("raw", running.parts).sparkSession.conf.get(METHOD_LIMIT_CONF)))
+        return running.parts
+
+    before = spark.conf.get(METHOD_LIMIT_CONF)
+    C.run_consumer(spark, C.message_stream(spark, stage_files(data_dir("sf0.001"), [])), tables, follow=note)
+    assert limits and max(limits) <= 8000
+    assert spark.conf.get(METHOD_LIMIT_CONF) == before
+
+
 def test_updates_hold_new_totals_of_touched_groups(spark):
     folder = data_dir("sf0.001")
     land = stage_files(folder, [100, 200])
