@@ -11,8 +11,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-#: Distinct units remembered by each worker, about 200 bytes each.
-REMEMBERED = 1 << 20
+#: Distinct units remembered by each worker, about 200 bytes each. Workers live on after a job, so this memory is
+#: missing to all later jobs of the executor too.
+REMEMBERED = 1 << 18
 #: Printable ASCII without the apostrophe and "<" (contractions, special tokens) and Latin-1
 #: letters. Words of these alone split into letter runs, single digits and runs of other characters.
 _PLAIN = "!-&(-;=-~À-ÖØ-öø-ÿ"

@@ -172,6 +172,17 @@ def test_words_encode_as_in_whole_texts():
         assert ids.tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_remembers_few_words():
+    encode, most = tokens.Encoder(tokens.vocabulary(tokens.WORD_VOCABULARY)), 0
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4), 330_000)]
+    for at in range(0, len(words), 30_000):
+        text = " ".join(words[at:at + 30_000])
+        ids = encode.encode_batch([text])[0]
+        most = max(most, len(encode.numbers))
+        assert ids.tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert most <= 300_000
+
+
 def test_training_order_round_trip(spark, docs, empty, tmp_path):
     for n in (1, 2, 5, 100, 4097):
         assert sorted(training_order.permuted(np.arange(n), n).tolist()) == list(range(n))
